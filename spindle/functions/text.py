@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Whole-value pattern of a valid email address (case-sensitive): local part of
 # ASCII letters, digits, . _ % + - and the Spanish accented letters, '@', a
@@ -60,7 +61,7 @@ def _fold_title(title: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_title(titles: pd.Series) -> pd.Series:
     """Merge key of a title: Unicode NFKC, full case folding, white space
     trimmed and inner runs collapsed to one space.  Spark has no full case

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spindle.functions.casts import converts, duration_seconds, to_condition, to_format, to_int
 from spindle.functions.text import is_valid_email, is_valid_url
 from spindle.operators.relational import as_text_array
+from spindle.plans.curated import with_catalog
 from spindle.schemas import CURATED_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
 
@@ -185,3 +186,102 @@ def violation_counts(cat) -> DataFrame:
         parts.append(df.select(F.lit(rule).alias("rule"), table.alias("table_name")))
     return _union(parts).groupBy("rule", "table_name").agg(
         F.count(F.lit(1)).alias("n_violations"))
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -----------
+
+def _sql_text_list(cols) -> str:
+    return "[" + ", ".join(f"CAST({c} AS VARCHAR)" for c in cols) + "]"
+
+
+def _sql_union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for table, required in REQUIRED_COLUMNS.items():
+        shown = [c for c in CURATED_SCHEMAS[table].fieldNames() if c != "password"]
+        for col in required:
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                         f"{_sql_text_list(shown)} AS record FROM {table} WHERE {col} IS NULL")
+    return with_catalog(_sql_union(parts))
+
+
+def _primary_keys_sql() -> str:
+    parts = []
+    for table, keys in PRIMARY_KEYS.items():
+        any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+        cols = ", ".join(keys)
+        parts.append(
+            f"SELECT '{table}' AS table_name, {_sql_text_list(keys)} AS key_value, "
+            f"count(*) AS n_rows, CASE WHEN {any_null} THEN 'null part' ELSE 'repeated' END AS reason "
+            f"FROM {table} GROUP BY {cols} HAVING count(*) >= 2 OR {any_null}")
+    return with_catalog(_sql_union(parts))
+
+
+def _foreign_keys_sql() -> str:
+    parts = []
+    for child, ccols, parent, pcols in FOREIGN_KEYS:
+        present = " AND ".join(f"c.{k} IS NOT NULL" for k in ccols)
+        match = " AND ".join(f"p.{b} = c.{a}" for a, b in zip(ccols, pcols))
+        parts.append(
+            f"SELECT '{child}' AS table_name, '{child}->{parent}' AS reference, "
+            f"{_sql_text_list('c.' + k for k in ccols)} AS key_value FROM {child} c "
+            f"WHERE {present} AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match})")
+    return with_catalog(_sql_union(parts))
+
+
+_SQL_EMAIL = r"[A-Za-z0-9áÁéÉíÍóÓúÚüÜñÑ._%+-]+@[A-Za-z0-9áÁéÉíÍóÓúÚüÜñÑ.-]+\.[A-Za-z]{2,}"
+_SQL_URL = r"(?s)(http|https)://[^\t\n\x0B\f\r /$.?#].[^\t\n\x0B\f\r ]*"
+
+AUDIT_NOT_NULL_SQL = _not_null_sql()
+AUDIT_PRIMARY_KEYS_SQL = _primary_keys_sql()
+AUDIT_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+AUDIT_ALBUM_ID_UNIQUE_SQL = with_catalog("""
+SELECT album_id, count(*) AS n_rows FROM s_albums WHERE album_id IS NOT NULL
+GROUP BY album_id HAVING count(*) >= 2""")
+
+AUDIT_EMAILS_SQL = with_catalog(f"""
+SELECT username, email FROM users
+WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_SQL_EMAIL}')""")
+
+AUDIT_URLS_SQL = with_catalog(f"""
+SELECT 'bands' AS table_name, [band_name] AS key_value, band_url AS url FROM bands
+WHERE band_url IS NOT NULL AND NOT regexp_full_match(band_url, '{_SQL_URL}')
+UNION ALL
+SELECT 'albums', [album_title, CAST(album_year AS VARCHAR)], cover_url FROM albums
+WHERE cover_url IS NOT NULL AND NOT regexp_full_match(cover_url, '{_SQL_URL}')""")
+
+AUDIT_RANGES_SQL = with_catalog("""
+SELECT 'tracks' AS table_name, [track_title, album_title, CAST(album_year AS VARCHAR)] AS key_value,
+       duration_s::BIGINT AS value FROM tracks WHERE duration_s < 0
+UNION ALL
+SELECT 'copies', [username, album_title, CAST(album_year AS VARCHAR), country,
+                  CAST(edition_year AS VARCHAR), format], copy_id FROM copies WHERE copy_id <= 0""")
+
+
+def _domain_casts_sql() -> str:
+    from spindle.plans.curated import sql_duration, sql_in, sql_int
+    from spindle.schemas import CONDITION_GRADES, FORMAT_LABELS
+    inputs = {
+        "albums": "s_albums",
+        "editions": "(SELECT e.* FROM s_editions e JOIN s_albums a ON e.album_id = a.album_id)",
+        "tracks": "(SELECT t.* FROM surviving_tracks t JOIN s_albums a ON t.album_id = a.album_id)",
+        "wishes": "(SELECT * FROM s_wishes WHERE username IN (SELECT username FROM registered))",
+        "copies": "(SELECT * FROM s_copies WHERE username IN (SELECT username FROM registered))",
+    }
+    conv = {"album_year": sql_int, "edition_year": sql_int, "duration": sql_duration,
+            "format": lambda x: sql_in(x, FORMAT_LABELS),
+            "condition": lambda x: sql_in(x, CONDITION_GRADES)}
+    parts = []
+    for table, column, _ in CAST_CHECKS:
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value, "
+            f"count(*) AS n_rows FROM {inputs[table]} "
+            f"WHERE {column} IS NOT NULL AND {conv[column](column)} IS NULL GROUP BY {column}")
+    return with_catalog(_sql_union(parts))
+
+
+AUDIT_DOMAIN_CASTS_SQL = _domain_casts_sql()

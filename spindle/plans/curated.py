@@ -142,3 +142,99 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         df = getattr(self, name)
         return df.select(*CURATED_SCHEMAS[name].fieldNames())
+
+
+# -- reference SQL ------------------------------------------------------------
+# The same tables stated in DuckDB SQL over views named after the raw tables,
+# used by the tests as an independent statement of what each build returns.
+
+_SQL_SPACE = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
+def sql_int(x: str) -> str:
+    t = f"trim({x}, {_SQL_SPACE})"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+
+
+def sql_in(x: str, values) -> str:
+    listed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+    return f"(CASE WHEN {x} IN ({listed}) THEN {x} END)"
+
+
+def sql_duration(x: str) -> str:
+    total = (f"({sql_int(f'split_part({x}, chr(58), 1)')}::BIGINT * 60 "
+             f"+ {sql_int(f'split_part({x}, chr(58), 2)')})")
+    return f"(CASE WHEN {total} BETWEEN -2147483648 AND 2147483647 THEN {total}::INTEGER END)"
+
+
+def _sql_catalog() -> str:
+    from spindle.schemas import CONDITION_GRADES, FORMAT_LABELS
+
+    def fmt(x):
+        return sql_in(x, FORMAT_LABELS)
+
+    def cond(x):
+        return sql_in(x, CONDITION_GRADES)
+
+    genre_piece = "trim(replace(trim(g, '[]'), '''', ''), ' ')"
+    body = "replace(trim(genres, '[]'), ' & ', '')"
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in COPY_ORDER)
+    return f"""
+s_users AS (SELECT DISTINCT full_name, username, email, password FROM raw_users),
+s_albums AS (SELECT DISTINCT album_id, album_title, album_year, band_id, band_name, band_url,
+             genres, cover_url FROM raw_albums),
+s_editions AS (SELECT DISTINCT album_id, edition_year, country, format FROM raw_editions),
+s_tracks AS (SELECT DISTINCT album_id, track_title, duration FROM raw_tracks),
+s_wishes AS (SELECT DISTINCT username, album_title, album_year FROM raw_wishes),
+s_copies AS (SELECT username, album_title, album_year, edition_year, country, format, condition
+             FROM raw_copies),
+registered AS (SELECT DISTINCT username FROM raw_users WHERE username IS NOT NULL),
+users AS (SELECT username, email, full_name, password FROM s_users),
+bands AS (SELECT DISTINCT band_name, band_url FROM s_albums),
+albums AS (SELECT DISTINCT album_title, {sql_int('album_year')} AS album_year, cover_url, band_name
+           FROM s_albums),
+album_lookup AS (SELECT album_id, album_title, {sql_int('album_year')} AS album_year FROM s_albums),
+editions AS (SELECT e.country, {sql_int('e.edition_year')} AS edition_year, {fmt('e.format')} AS format,
+             a.album_title, a.album_year
+             FROM s_editions e JOIN album_lookup a ON e.album_id = a.album_id),
+surviving_tracks AS (
+  SELECT album_id, track_title, max(duration) AS duration FROM s_tracks
+  WHERE album_id IS NOT NULL AND track_title IS NOT NULL GROUP BY album_id, track_title
+  UNION ALL
+  SELECT album_id, track_title, duration FROM s_tracks
+  WHERE album_id IS NULL OR track_title IS NULL),
+tracks AS (SELECT DISTINCT t.track_title, {sql_duration('t.duration')} AS duration_s,
+           a.album_title, a.album_year
+           FROM surviving_tracks t JOIN album_lookup a ON t.album_id = a.album_id),
+genre_lists AS (SELECT album_title, {sql_int('album_year')} AS album_year,
+                CASE WHEN {body} = '' THEN []::VARCHAR[] ELSE string_split({body}, ',') END AS gl
+                FROM s_albums WHERE genres IS NOT NULL),
+album_genres AS (SELECT DISTINCT album_title, album_year, {genre_piece} AS genre
+                 FROM (SELECT album_title, album_year, unnest(gl) AS g FROM genre_lists)),
+wishes AS (SELECT username, album_title, {sql_int('album_year')} AS album_year FROM s_wishes
+           WHERE username IN (SELECT username FROM registered)),
+copies_typed AS (SELECT username, album_title, {sql_int('album_year')} AS album_year, country,
+                 {sql_int('edition_year')} AS edition_year, {fmt('format')} AS format,
+                 {cond('condition')} AS condition
+                 FROM s_copies WHERE username IN (SELECT username FROM registered)),
+copies AS (SELECT *, row_number() OVER (ORDER BY {order})::BIGINT AS copy_id FROM copies_typed)"""
+
+
+CATALOG_SQL = _sql_catalog()
+
+
+def with_catalog(select: str, *extra_ctes: str) -> str:
+    """A full statement: the curated tables as CTEs, then ``select``."""
+    ctes = ",\n".join((CATALOG_SQL,) + extra_ctes)
+    return f"WITH {ctes}\n{select}"
+
+
+BUILD_USERS_SQL = with_catalog("SELECT * FROM users")
+BUILD_BANDS_SQL = with_catalog("SELECT * FROM bands")
+BUILD_ALBUMS_SQL = with_catalog("SELECT * FROM albums")
+BUILD_EDITIONS_SQL = with_catalog("SELECT * FROM editions")
+BUILD_TRACKS_SQL = with_catalog("SELECT * FROM tracks")
+BUILD_ALBUM_GENRES_SQL = with_catalog("SELECT * FROM album_genres")
+BUILD_WISHES_SQL = with_catalog("SELECT * FROM wishes")
+BUILD_COPIES_SQL = with_catalog("SELECT * FROM copies")
+TRACK_DURATION_DEDUP_SQL = with_catalog("SELECT * FROM surviving_tracks")
