@@ -166,3 +166,34 @@ def bands_with_many_editions(spark, root):
 
 def top_collectors(spark, root):
     return reports.top_collectors(_cat(spark, root))
+
+
+# -- analytics ---------------------------------------------------------------
+def _analytics(fn_name):
+    def job(spark, root):
+        from spindle.plans import analytics
+        return getattr(analytics, fn_name)(_cat(spark, root))
+    job.__name__ = fn_name
+    return job
+
+
+unknown_user_rows = _analytics("unknown_user_rows")
+late_file_report = _analytics("late_file_report")
+title_variant_groups = _analytics("title_variant_groups")
+wished_and_owned = _analytics("wished_and_owned")
+repeated_copies = _analytics("repeated_copies")
+edition_before_album = _analytics("edition_before_album")
+format_condition_counts = _analytics("format_condition_counts")
+top_collectors_by_format = _analytics("top_collectors_by_format")
+trade_matches_all_pairs = _analytics("trade_matches_all_pairs")
+mutual_trade_pairs = _analytics("mutual_trade_pairs")
+wish_availability = _analytics("wish_availability")
+genre_cooccurrence = _analytics("genre_cooccurrence")
+editions_count_rollup = _analytics("editions_count_rollup")
+band_discography = _analytics("band_discography")
+album_supply_demand = _analytics("album_supply_demand")
+album_catalog_summary = _analytics("album_catalog_summary")
+genre_popularity = _analytics("genre_popularity")
+band_collection_reach = _analytics("band_collection_reach")
+format_share_by_decade = _analytics("format_share_by_decade")
+longest_albums_per_genre = _analytics("longest_albums_per_genre")
