@@ -197,3 +197,21 @@ genre_popularity = _analytics("genre_popularity")
 band_collection_reach = _analytics("band_collection_reach")
 format_share_by_decade = _analytics("format_share_by_decade")
 longest_albums_per_genre = _analytics("longest_albums_per_genre")
+
+
+# -- delivered lines ---------------------------------------------------------
+def feed_csv_parse(spark, root):
+    """Parse feed_lines; write each feed's ok lines, bound to its columns, and
+    the quarantined lines into a new run folder; return the parse table."""
+    from spindle.sources import delimited
+    from spindle.sources.tables import read_table
+    parsed = delimited.parse_lines(read_table(spark, root, "feed_lines"))
+    run = new_run_dir(spark, "parsed")
+    stored = _written(spark, parsed, "parsed_lines")
+    for feed in CURATED_FEEDS:
+        delimited.bind_feed(stored, feed).write.parquet(f"{run}/{feed}")
+    delimited.quarantined(stored).write.parquet(f"{run}/quarantine")
+    return stored
+
+
+CURATED_FEEDS = ("users", "albums", "editions", "tracks", "wishes", "copies")
