@@ -215,3 +215,24 @@ def feed_csv_parse(spark, root):
 
 
 CURATED_FEEDS = ("users", "albums", "editions", "tracks", "wishes", "copies")
+
+
+# -- streams -----------------------------------------------------------------
+def feed_volume_daily(spark, root):
+    from spindle.streaming import feeds
+    return feeds.feed_volume_daily(spark, root)
+
+
+def copies_per_user_stream(spark, root):
+    from spindle.streaming import feeds
+    return feeds.copies_per_user_stream(spark, root)
+
+
+def album_owner_alerts_stream(spark, root):
+    from spindle.streaming import feeds
+    return feeds.album_owner_alerts_stream(spark, root)
+
+
+def wish_arrivals_weekly_stream(spark, root):
+    from spindle.streaming import feeds
+    return feeds.wish_arrivals_weekly_stream(spark, root)
