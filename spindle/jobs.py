@@ -236,3 +236,22 @@ def album_owner_alerts_stream(spark, root):
 def wish_arrivals_weekly_stream(spark, root):
     from spindle.streaming import feeds
     return feeds.wish_arrivals_weekly_stream(spark, root)
+
+
+# -- file-by-file loads ------------------------------------------------------
+def copies_incremental_load(spark, root):
+    from spindle.plans import incremental
+    base = incremental.load_dir(spark, "copies", root)
+    return incremental.load_copies_incrementally(_cat(spark, root), base)
+
+
+def wishes_incremental_merge(spark, root):
+    from spindle.plans import incremental
+    base = incremental.load_dir(spark, "wishes", root)
+    return incremental.merge_wishes_incrementally(_cat(spark, root), base)
+
+
+def user_profile_history(spark, root):
+    from spindle.plans import incremental
+    base = incremental.load_dir(spark, "user_versions", root)
+    return incremental.track_user_versions(_cat(spark, root), base)

@@ -30,9 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for tables that jobs publish: ``spindle.output.dir`` if set,
+    """Folder for tables that jobs publish: ``spark.spindle.output.dir`` if set,
     else a ``spindle`` folder under the checkpoint folder."""
-    out = spark.conf.get("spindle.output.dir", None)
+    out = spark.conf.get("spark.spindle.output.dir", None)
     return out.rstrip("/") if out else checkpoint_root(spark) + "/spindle"
 
 
