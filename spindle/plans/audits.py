@@ -182,7 +182,8 @@ def violation_counts(cat) -> DataFrame:
     parts = []
     for rule, fn in AUDITS.items():
         df = fn(cat)
-        table = F.lit("albums_staged") if rule == "audit_album_id_unique" else F.col("table_name")
+        single = AUDIT_TABLES[rule][0]
+        table = F.col("table_name") if "table_name" in df.columns else F.lit(single)
         parts.append(df.select(F.lit(rule).alias("rule"), table.alias("table_name")))
     return _union(parts).groupBy("rule", "table_name").agg(
         F.count(F.lit(1)).alias("n_violations"))
