@@ -255,3 +255,29 @@ def user_profile_history(spark, root):
     from spindle.plans import incremental
     base = incremental.load_dir(spark, "user_versions", root)
     return incremental.track_user_versions(_cat(spark, root), base)
+
+
+# -- estimates and graphs ----------------------------------------------------
+def approx_distinct_owners_per_album(spark, root):
+    from spindle.plans import estimates
+    return estimates.approx_distinct_owners_per_album(_cat(spark, root))
+
+
+def approx_duration_quantiles_by_genre(spark, root):
+    from spindle.plans import estimates
+    return estimates.approx_duration_quantiles_by_genre(_cat(spark, root))
+
+
+def approx_top_wished_albums(spark, root):
+    from spindle.plans import estimates
+    return estimates.approx_top_wished_albums(_cat(spark, root))
+
+
+def trade_graph_components(spark, root):
+    from spindle.plans import trade_graph
+    return trade_graph.trade_graph_components(_cat(spark, root))
+
+
+def collector_trade_rank(spark, root):
+    from spindle.plans import trade_graph
+    return trade_graph.collector_trade_rank(_cat(spark, root))
