@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from spindle.functions.casts import to_int
 from spindle.operators.relational import number_rows
-from spindle.plans.curated import COPY_ORDER, Catalog, typed_copies
+from spindle.plans.curated import BUILD_WISHES_SQL, COPY_ORDER, Catalog, typed_copies
 from spindle.session import output_root
 
 LEDGER_SCHEMA = "seq long, src_file string, part string, n_rows long, last_id long"
@@ -187,3 +187,5 @@ FROM (SELECT username, full_name, email, min(loaded_at) AS valid_from FROM raw_u
       WHERE username IS NOT NULL GROUP BY username, full_name, email)
 WINDOW w AS (PARTITION BY username ORDER BY valid_from ASC, email ASC NULLS FIRST,
              full_name ASC NULLS FIRST)"""
+
+WISHES_INCREMENTAL_MERGE_SQL = BUILD_WISHES_SQL

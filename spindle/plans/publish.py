@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.casts import converts, to_condition, to_format, to_int
 from spindle.plans.audits import AUDIT_TABLES, violation_counts
-from spindle.plans.curated import Catalog
+from spindle.plans.curated import Catalog, with_catalog
 from spindle.schemas import CURATED_SCHEMAS, CURATED_TABLES, EDITION, FEED_COLUMNS
 from spindle.session import new_run_dir
 
@@ -145,3 +145,67 @@ def latest_published_run(spark, base: str) -> str | None:
         F.regexp_extract(F.input_file_name(), r"(.*/run-[^/]+)/" + MANIFEST, 1).alias("run"))
     row = found.agg(F.max("run")).first()
     return row[0] if row else None
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -----------
+def _gate_sql() -> str:
+    from spindle.plans import audits
+    audit_sql = {
+        "audit_not_null": audits.AUDIT_NOT_NULL_SQL,
+        "audit_primary_keys": audits.AUDIT_PRIMARY_KEYS_SQL,
+        "audit_album_id_unique": audits.AUDIT_ALBUM_ID_UNIQUE_SQL,
+        "audit_foreign_keys": audits.AUDIT_FOREIGN_KEYS_SQL,
+        "audit_emails": audits.AUDIT_EMAILS_SQL,
+        "audit_urls": audits.AUDIT_URLS_SQL,
+        "audit_ranges": audits.AUDIT_RANGES_SQL,
+        "audit_domain_casts": audits.AUDIT_DOMAIN_CASTS_SQL,
+    }
+    counts = []
+    for rule, sql in audit_sql.items():
+        tables = AUDIT_TABLES[rule]
+        table = "table_name" if rule not in ("audit_emails", "audit_album_id_unique") else f"'{tables[0]}'"
+        counts.append(f"SELECT '{rule}' AS rule, {table} AS table_name, count(*) AS n "
+                      f"FROM ({sql}) GROUP BY ALL")
+    pairs = " UNION ALL ".join(f"SELECT '{r}' AS rule, '{t}' AS table_name"
+                               for r, ts in AUDIT_TABLES.items() for t in ts)
+    return f"""
+SELECT p.rule, p.table_name, coalesce(c.n, 0)::BIGINT AS n_violations,
+       sum(coalesce(c.n, 0)) OVER () = 0 AS publish
+FROM ({pairs}) p LEFT JOIN ({' UNION ALL '.join(counts)}) c
+  ON p.rule = c.rule AND p.table_name = c.table_name"""
+
+
+CATALOG_PUBLISH_GATE_SQL = _gate_sql()
+
+
+def _quarantine_sql() -> str:
+    from spindle.plans.curated import sql_in, sql_int
+    from spindle.schemas import CONDITION_GRADES, FORMAT_LABELS
+    ay, ey = sql_int("c.album_year"), sql_int("c.edition_year")
+    fmt, cond = sql_in("c.format", FORMAT_LABELS), sql_in("c.condition", CONDITION_GRADES)
+    return with_catalog(f"""
+SELECT username, album_title, album_year, edition_year, country, format, condition, src_file, reason
+FROM (SELECT c.*, CASE
+  WHEN c.username IS NULL OR c.username NOT IN (SELECT username FROM registered) THEN 'unknown_user'
+  WHEN (c.album_year IS NOT NULL AND {ay} IS NULL)
+    OR (c.edition_year IS NOT NULL AND {ey} IS NULL) THEN 'bad_year'
+  WHEN c.format IS NOT NULL AND {fmt} IS NULL THEN 'bad_format'
+  WHEN {cond} IS NULL THEN 'bad_condition'
+  WHEN c.album_title IS NOT NULL AND {ay} IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM albums a WHERE a.album_title = c.album_title AND a.album_year = {ay})
+    THEN 'unknown_album'
+  WHEN c.album_title IS NOT NULL AND {ay} IS NOT NULL AND c.country IS NOT NULL
+    AND {ey} IS NOT NULL AND {fmt} IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM editions e WHERE e.country = c.country AND e.edition_year = {ey}
+      AND e.format = {fmt} AND e.album_title = c.album_title AND e.album_year = {ay})
+    THEN 'unknown_edition' END AS reason
+  FROM raw_copies c) WHERE reason IS NOT NULL""")
+
+
+COPIES_QUARANTINE_SQL = _quarantine_sql()
+
+CATALOG_PARTITIONED_EXPORT_SQL = with_catalog("""
+SELECT 'editions' AS table_name, CAST(album_year AS VARCHAR) AS partition_value, count(*) AS n_rows
+FROM editions GROUP BY album_year
+UNION ALL
+SELECT 'copies', format, count(*) FROM copies GROUP BY format""")

@@ -38,3 +38,18 @@ def stage_counts(cat) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- reference SQL (DuckDB, over views named after the raw tables) -----------
+def _stage_counts_sql() -> str:
+    parts = []
+    for feed in FEEDS:
+        cols = ", ".join(FEED_COLUMNS[feed])
+        staged = (f"(SELECT count(*) FROM raw_{feed})" if feed == "copies"
+                  else f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM raw_{feed}))")
+        parts.append(f"SELECT '{feed}' AS feed, (SELECT count(*) FROM raw_{feed}) AS raw_rows, "
+                     f"{staged} AS staged_rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_STAGE_DEDUP_SQL = _stage_counts_sql()
