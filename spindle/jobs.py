@@ -281,3 +281,19 @@ def trade_graph_components(spark, root):
 def collector_trade_rank(spark, root):
     from spindle.plans import trade_graph
     return trade_graph.collector_trade_rank(_cat(spark, root))
+
+
+# -- learned views -----------------------------------------------------------
+def missing_genre_inference(spark, root):
+    from spindle.plans import learning
+    return learning.missing_genre_inference(_cat(spark, root))
+
+
+def collector_segments(spark, root):
+    from spindle.plans import learning
+    return learning.collector_segments(_cat(spark, root))
+
+
+def similar_albums_by_owners(spark, root):
+    from spindle.plans import similarity
+    return similarity.similar_albums_by_owners(_cat(spark, root))
