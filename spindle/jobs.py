@@ -297,3 +297,8 @@ def collector_segments(spark, root):
 def similar_albums_by_owners(spark, root):
     from spindle.plans import similarity
     return similarity.similar_albums_by_owners(_cat(spark, root))
+
+
+def album_recommendations(spark, root):
+    from spindle.plans import recommend
+    return recommend.album_recommendations(_cat(spark, root))
