@@ -17,7 +17,7 @@ from spindle.functions.casts import duration_seconds, to_condition, to_format, t
 from spindle.functions.text import genre_list
 from spindle.operators.relational import number_rows
 from spindle.plans.staging import stage
-from spindle.schemas import CURATED_SCHEMAS, FEEDS
+from spindle.schemas import CURATED_SCHEMAS, FEED_COLUMNS, FEEDS
 from spindle.sources.tables import read_raw
 
 # Order that numbers copies: all other curated columns, nulls last.
@@ -25,20 +25,22 @@ COPY_ORDER = ["username", "album_title", "album_year", "country", "edition_year"
               "format", "condition"]
 
 
-def typed_copies(copies: DataFrame) -> DataFrame:
+def typed_copies(copies: DataFrame, *extra: str) -> DataFrame:
     """Copy rows with years, format and grade converted (ids not yet added)."""
     return copies.select(
         "username", "album_title", to_int("album_year").alias("album_year"),
         "country", to_int("edition_year").alias("edition_year"),
-        to_format("format").alias("format"), to_condition("condition").alias("condition"))
+        to_format("format").alias("format"), to_condition("condition").alias("condition"),
+        *extra)
 
 
 class Catalog:
     """Raw feeds plus lazily built staged feeds and curated tables."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], prestaged: bool = False):
         self.spark = spark
         self._raw = dict(raw)
+        self._prestaged = prestaged
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Catalog":
@@ -49,6 +51,8 @@ class Catalog:
         return self._raw[feed]
 
     def staged(self, feed: str) -> DataFrame:
+        if self._prestaged:
+            return self._raw[feed].select(*FEED_COLUMNS[feed])
         return stage(self._raw[feed], feed)
 
     # -- registered usernames -------------------------------------------------
@@ -135,9 +139,13 @@ class Catalog:
     @cached_property
     def copies(self) -> DataFrame:
         """Curated copies with ids 1..N, numbered in column order so that reruns
-        give the same ids; equal rows get distinct ids."""
-        order = [F.col(c).asc_nulls_last() for c in COPY_ORDER]
-        return number_rows(self.copies_typed, order, "copy_id")
+        give the same ids; equal rows get distinct ids.  Equal rows are ordered
+        by their position in the scan, so even a huge group of identical copies
+        spreads over several range partitions."""
+        staged = self.staged("copies").withColumn("_scan_pos", F.monotonically_increasing_id())
+        typed = typed_copies(self.registered(staged), "_scan_pos")
+        order = [F.col(c).asc_nulls_last() for c in COPY_ORDER] + [F.col("_scan_pos")]
+        return number_rows(typed, order, "copy_id").drop("_scan_pos")
 
     def table(self, name: str) -> DataFrame:
         df = getattr(self, name)

@@ -8,6 +8,8 @@ rerun simply writes another run folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from spindle.schemas import CURATED_SCHEMAS, CURATED_TABLES, EDITION, FEED_COLUM
 from spindle.session import new_run_dir
 
 MANIFEST = "_manifest"
+WRITERS = 4
 
 
 def _rule_pairs(spark) -> DataFrame:
@@ -36,15 +39,37 @@ def publish_gate(cat) -> DataFrame:
         "publish", F.sum("n_violations").over(everything) == 0)
 
 
+def _write_all(jobs: dict[str, DataFrame], base: str) -> None:
+    """Write independent DataFrames, submitting the Spark jobs concurrently so
+    small tables do not leave the cluster idle between them."""
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{base}/{name}")
+                   for name, df in jobs.items()]
+        for f in futures:
+            f.result()
+
+
+def stage_feeds(cat, run_dir: str) -> Catalog:
+    """Write the six staged feeds under ``run_dir`` once and return a
+    catalogue built on them, so each feed is deduplicated a single time."""
+    spark = cat.spark
+    base = f"{run_dir}/_staged"
+    _write_all({feed: cat.staged(feed) for feed in FEED_COLUMNS}, base)
+    staged = {feed: spark.read.schema(cat.staged(feed).schema).parquet(f"{base}/{feed}")
+              for feed in FEED_COLUMNS}
+    return Catalog(spark, staged, prestaged=True)
+
+
 def write_tables(cat, run_dir: str) -> Catalog:
     """Write the eight curated tables into ``run_dir`` and return a catalogue
     that reads them back (later steps reuse the written data)."""
     spark = cat.spark
-    written = Catalog(spark, {feed: cat.raw(feed) for feed in FEED_COLUMNS})
+    _write_all({name: cat.table(name) for name in CURATED_TABLES}, run_dir)
+    written = Catalog(spark, {feed: cat.raw(feed) for feed in FEED_COLUMNS},
+                      prestaged=cat._prestaged)
     for name in CURATED_TABLES:
-        path = f"{run_dir}/{name}"
-        cat.table(name).write.mode("errorifexists").parquet(path)
-        written.__dict__[name] = spark.read.schema(CURATED_SCHEMAS[name]).parquet(path)
+        written.__dict__[name] = spark.read.schema(CURATED_SCHEMAS[name]).parquet(
+            f"{run_dir}/{name}")
     written.__dict__["copies_typed"] = written.__dict__["copies"].drop("copy_id")
     return written
 
@@ -58,7 +83,7 @@ def load_catalog(cat, run_dir: str | None = None) -> DataFrame:
     """
     spark = cat.spark
     run_dir = run_dir or new_run_dir(spark, "catalog")
-    built = write_tables(cat, run_dir)
+    built = write_tables(stage_feeds(cat, run_dir), run_dir)
     gate = publish_gate(built).cache()
     total = gate.agg(F.sum("n_violations")).first()[0]
     sizes = None
