@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from spindle.functions.casts import converts, to_condition, to_format, to_int
 from spindle.plans.audits import AUDIT_TABLES, violation_counts
@@ -166,10 +167,13 @@ def export_partitioned(cat, out_dir: str | None = None) -> DataFrame:
 
 def latest_published_run(spark, base: str) -> str | None:
     """The newest run folder under ``base`` that has a manifest."""
-    found = spark.read.json(f"{base.rstrip('/')}/run-*/{MANIFEST}").select(
+    try:
+        found = spark.read.json(f"{base.rstrip('/')}/run-*/{MANIFEST}")
+    except AnalysisException:
+        return None
+    runs = found.select(
         F.regexp_extract(F.input_file_name(), r"(.*/run-[^/]+)/" + MANIFEST, 1).alias("run"))
-    row = found.agg(F.max("run")).first()
-    return row[0] if row else None
+    return runs.agg(F.max("run")).first()[0]
 
 
 # -- reference SQL (DuckDB, over views named after the raw tables) -----------
