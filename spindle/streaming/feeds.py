@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spindle.functions.casts import to_int
 from spindle.plans.curated import Catalog, sql_int
 from spindle.schemas import ALBUM, FEEDS
+from spindle.sources.tables import read_raw
 from spindle.streaming.state import latest_state, read_stream, run_update, stream_dir
 
 DAY_MICROS = 86_400_000_000
@@ -36,7 +37,7 @@ def name_date(src_file) -> F.Column:
 
 
 def _registered_names(spark: SparkSession, root: str) -> DataFrame:
-    return Catalog.load(spark, root).usernames
+    return Catalog(spark, {"users": read_raw(spark, root, "users")}).usernames
 
 
 def _run(spark, root, name, agg, keys):
