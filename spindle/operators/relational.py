@@ -53,3 +53,27 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 def as_text_array(cols: Sequence[Column | str]) -> Column:
     """Values as an array of text, nulls kept as null elements."""
     return F.array(*[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot_rows: int,
+                salts: int = 32) -> DataFrame:
+    """Inner equi-join that splits hot keys over several tasks.
+
+    Keys carried by more than ``hot_rows`` rows of ``big`` are hot.  Their
+    rows on ``big`` are spread over ``salts`` buckets by a hash of the row, and
+    their rows on ``small`` are copied once per bucket; other keys join as
+    usual.  The result equals the plain join.  The hot-key list has at most
+    ``rows(big) / hot_rows`` entries, which bounds what is broadcast.
+    """
+    keys = list(keys)
+    hot = (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot")))
+    hot = F.broadcast(hot)
+    others = [c for c in big.columns if c not in keys]
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in others] or [F.lit(0)]), F.lit(salts))
+    b = big.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    s = small.join(hot, keys, "left").select(
+        *small.columns, F.explode(copies).alias("_salt"))
+    return b.join(s, keys + ["_salt"]).drop("_salt")

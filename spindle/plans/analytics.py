@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.casts import duration_seconds
 from spindle.functions.text import normal_title
-from spindle.operators.relational import keep_max_with_ties, number_rows
+from spindle.operators.relational import keep_max_with_ties, number_rows, salted_join
 from spindle.plans.curated import sql_duration, with_catalog
 from spindle.schemas import ALBUM, FEED_COLUMNS, FEEDS, LOAD_COLUMNS
 
@@ -164,15 +164,21 @@ def _wisher_album(cat) -> DataFrame:
         _n().alias("_w"))
 
 
-def trade_pairs(cat) -> DataFrame:
+# Album keys wished by more users than this are split over several tasks when
+# joined with their owners (the join's output for one key is owners x wishers).
+HOT_ALBUM_WISHERS = 20_000
+
+
+def trade_pairs(cat, hot_rows: int = HOT_ALBUM_WISHERS) -> DataFrame:
     """Per (owner, wisher) of different users: albums the owner holds that the
     wisher wants, and the number of (copy, wish) row pairs behind them.
 
     Both sides are reduced to one row per (user, album) before the join, so
     the join emits exactly one row per (owner, wisher, album) triple, which is
-    the size of the answer; adaptive execution splits skewed album keys.
+    the size of the answer.  Albums wished for by very many users are salted,
+    so no single task produces one popular album's owner-by-wisher block.
     """
-    pairs = _owner_album(cat).join(_wisher_album(cat), ALBUM).where(
+    pairs = salted_join(_wisher_album(cat), _owner_album(cat), ALBUM, hot_rows).where(
         F.col("owner") != F.col("wisher"))
     return pairs.groupBy("owner", "wisher").agg(
         _n().alias("n_albums"), F.sum(F.col("_c") * F.col("_w")).cast("long").alias("n_copies"))

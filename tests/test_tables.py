@@ -150,3 +150,10 @@ def test_staged_counts_law(spark):
         if r.feed == "copies":
             assert r.staged_rows == r.raw_rows
     assert F is not None
+
+
+def test_salted_trade_pairs_equal_plain_join(spark):
+    cat = Catalog.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    plain = analytics.trade_pairs(cat, hot_rows=10 ** 12)
+    salted = analytics.trade_pairs(cat, hot_rows=2)
+    assert rows_of(salted) == rows_of(plain)
