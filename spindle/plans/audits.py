@@ -41,19 +41,20 @@ def audit_not_null(cat) -> DataFrame:
 
 
 def audit_primary_keys(cat) -> DataFrame:
-    """Key values carried by two or more rows, or with a missing part."""
-    parts = []
-    for table, keys in PRIMARY_KEYS.items():
-        df = cat.table(table)
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-        has_null = F.lit(False)
-        for k in keys:
-            has_null = has_null | F.col(k).isNull()
-        parts.append(counts.where(has_null | (F.col("n_rows") >= 2)).select(
-            F.lit(table).alias("table_name"), as_text_array(keys).alias("key_value"),
-            "n_rows",
-            F.when(has_null, F.lit("null part")).otherwise(F.lit("repeated")).alias("reason")))
-    return _union(parts)
+    """Key values carried by two or more rows, or with a missing part.
+
+    Keys of all eight tables are compared as text arrays (integers in
+    decimal), so one aggregate covers every table.
+    """
+    parts = [cat.table(table).select(F.lit(table).alias("table_name"),
+                                     as_text_array(keys).alias("key_value"))
+             for table, keys in PRIMARY_KEYS.items()]
+    counts = _union(parts).groupBy("table_name", "key_value").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    has_null = F.exists("key_value", lambda x: x.isNull())
+    return counts.where(has_null | (F.col("n_rows") >= 2)).select(
+        "table_name", "key_value", "n_rows",
+        F.when(has_null, F.lit("null part")).otherwise(F.lit("repeated")).alias("reason"))
 
 
 def audit_album_id_unique(cat) -> DataFrame:
@@ -64,19 +65,25 @@ def audit_album_id_unique(cat) -> DataFrame:
 
 
 def audit_foreign_keys(cat) -> DataFrame:
-    """Child rows whose fully present reference matches no parent row."""
-    parts = []
+    """Child rows whose fully present reference matches no parent row.
+
+    Every reference's child and parent keys are compared as text arrays, so
+    all nine references are checked by one anti-join.
+    """
+    children, parents = [], []
     for child, ccols, parent, pcols in FOREIGN_KEYS:
-        c = cat.table(child).select(*ccols)
+        ref = f"{child}->{parent}"
         present = F.lit(True)
         for k in ccols:
             present = present & F.col(k).isNotNull()
-        p = cat.table(parent).select(*[F.col(a).alias(b) for a, b in zip(pcols, ccols)]).distinct()
-        missing = c.where(present).join(p, ccols, "left_anti")
-        parts.append(missing.select(
-            F.lit(child).alias("table_name"), F.lit(f"{child}->{parent}").alias("reference"),
+        children.append(cat.table(child).where(present).select(
+            F.lit(child).alias("table_name"), F.lit(ref).alias("reference"),
             as_text_array(ccols).alias("key_value")))
-    return _union(parts)
+        parents.append(cat.table(parent).select(
+            F.lit(ref).alias("reference"), as_text_array(pcols).alias("key_value")))
+    known = _union(parents).distinct()
+    return _union(children).join(known, ["reference", "key_value"], "left_anti").select(
+        "table_name", "reference", "key_value")
 
 
 def audit_emails(cat) -> DataFrame:
@@ -113,10 +120,9 @@ def audit_ranges(cat) -> DataFrame:
 
 def _failures(df: DataFrame, table: str, column: str, converted) -> DataFrame:
     raw = F.col(column)
-    return df.where(~converts(raw, converted)).groupBy(raw.alias("raw_value")).agg(
-        F.count(F.lit(1)).alias("n_rows")).select(
+    return df.where(~converts(raw, converted)).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        "raw_value", "n_rows")
+        raw.alias("raw_value"))
 
 
 def cast_inputs(cat) -> dict[str, DataFrame]:
@@ -150,7 +156,9 @@ def audit_domain_casts(cat) -> DataFrame:
     """Feed texts that fail conversion to their year, duration, format or
     grade type, counted per table, column and text."""
     inputs = cast_inputs(cat)
-    return _union([_failures(inputs[t].select(c), t, c, conv(c)) for t, c, conv in CAST_CHECKS])
+    failed = _union([_failures(inputs[t].select(c), t, c, conv(c)) for t, c, conv in CAST_CHECKS])
+    return failed.groupBy("table_name", "column_name", "raw_value").agg(
+        F.count(F.lit(1)).alias("n_rows"))
 
 
 # Every (rule, table) pair the audits cover, for the publish gate.
