@@ -197,6 +197,8 @@ genre_popularity = _analytics("genre_popularity")
 band_collection_reach = _analytics("band_collection_reach")
 format_share_by_decade = _analytics("format_share_by_decade")
 longest_albums_per_genre = _analytics("longest_albums_per_genre")
+wishlist_coverage = _analytics("wishlist_coverage")
+unmet_demand = _analytics("unmet_demand")
 
 
 # -- delivered lines ---------------------------------------------------------

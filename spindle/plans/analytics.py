@@ -217,6 +217,27 @@ def wish_availability(cat) -> DataFrame:
          - F.when(own_n > 0, 1).otherwise(0)).cast("long").alias("n_owners"))
 
 
+
+def wishlist_coverage(cat) -> DataFrame:
+    """Per user with wishes: how many of them another user could supply (owns
+    at least one copy of that album), and that share of the wish list."""
+    avail = wish_availability(cat)
+    per_user = avail.groupBy("username").agg(
+        _n().alias("n_wishes"),
+        F.sum((F.col("n_available") > 0).cast("long")).alias("n_supplied"))
+    return per_user.select("username", "n_wishes", "n_supplied",
+                           (F.col("n_supplied") / F.col("n_wishes")).alias("share"))
+
+
+def unmet_demand(cat) -> DataFrame:
+    """Catalogue albums that registered users wish for but nobody owns: a
+    sourcing list, most wanted first."""
+    demand = album_supply_demand(cat).where(
+        (F.col("n_wishers") > 0) & (F.col("n_copies") == 0))
+    return demand.select(*ALBUM, "n_wishers").orderBy(
+        F.desc("n_wishers"), "album_title", "album_year")
+
+
 # -- catalogue ---------------------------------------------------------------
 def genre_cooccurrence(cat) -> DataFrame:
     """How many album keys list each pair of distinct genres."""
@@ -517,3 +538,20 @@ WHERE total_s = best""",
     "totals AS (SELECT album_title, album_year, sum(duration_s)::BIGINT AS total_s FROM tracks "
     "WHERE album_title IS NOT NULL AND album_year IS NOT NULL GROUP BY 1, 2 "
     "HAVING sum(duration_s) IS NOT NULL)")
+
+WISHLIST_COVERAGE_SQL = with_catalog("""
+SELECT username, count(*) AS n_wishes, count(*) FILTER (WHERE supplied) AS n_supplied,
+       count(*) FILTER (WHERE supplied) / count(*) AS share
+FROM (SELECT w.username, EXISTS (SELECT 1 FROM copies_typed c WHERE c.album_title = w.album_title
+        AND c.album_year = w.album_year AND c.username <> w.username) AS supplied FROM wishes w)
+GROUP BY username""")
+
+UNMET_DEMAND_SQL = with_catalog("""
+SELECT k.album_title, k.album_year, count(DISTINCT w.username) AS n_wishers
+FROM (SELECT DISTINCT album_title, album_year FROM albums
+      WHERE album_title IS NOT NULL AND album_year IS NOT NULL) k
+JOIN wishes w ON w.album_title = k.album_title AND w.album_year = k.album_year
+WHERE NOT EXISTS (SELECT 1 FROM copies_typed c
+                  WHERE c.album_title = k.album_title AND c.album_year = k.album_year)
+GROUP BY k.album_title, k.album_year
+ORDER BY n_wishers DESC, k.album_title, k.album_year""")

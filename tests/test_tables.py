@@ -19,6 +19,7 @@ def _catalog(spark, **feeds):
     return Catalog(spark, raw)
 
 
+# Made-up users, albums and editions shared by the tests below.
 USERS = [("Ana Gil Ruiz", "ana1", "ana@example.com", "pw"),
          ("Luis Paz Gil", "luis2", "luis@example.com", "pw"),
          ("Eva Sol Paz", "eva3", "eva@example.com", "pw")]
