@@ -28,6 +28,8 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # -- staging and curated tables ----------------------------------------------
 def feed_stage_dedup(spark, root):
+    """Stage the six feeds into a new run folder (with staged album-id conflicts) and
+    return raw and staged row counts per feed."""
     cat = _cat(spark, root)
     run = new_run_dir(spark, "staged")
     for feed in ("users", "albums", "editions", "tracks", "wishes", "copies"):
@@ -57,123 +59,165 @@ build_copies = _build("copies")
 
 
 def track_duration_dedup(spark, root):
+    """One surviving track record per album id and title (greatest duration text)."""
     return _cat(spark, root).surviving_tracks
 
 
 def parse_track_duration(spark, root):
+    """Every raw track row with its duration in seconds and whether the text converted."""
     from spindle.plans.analytics import parse_durations
     return parse_durations(_cat(spark, root))
 
 
 def copy_id_assign(spark, root):
+    """Every raw copy row, unchanged, with a dense id 1..N."""
     from spindle.plans.analytics import number_raw_copies
     return number_raw_copies(_cat(spark, root))
 
 
 # -- audits ------------------------------------------------------------------
 def audit_not_null(spark, root):
+    """One row per curated row and required column that is null; the record holds the row's values
+    as text (passwords left out)."""
     return audits.audit_not_null(_cat(spark, root))
 
 
 def audit_primary_keys(spark, root):
+    """Key values carried by two or more rows, or with a missing part."""
     return audits.audit_primary_keys(_cat(spark, root))
 
 
 def audit_album_id_unique(spark, root):
+    """Album ids carried by two or more distinct staged album records."""
     return audits.audit_album_id_unique(_cat(spark, root))
 
 
 def audit_foreign_keys(spark, root):
+    """Child rows whose fully present reference matches no parent row."""
     return audits.audit_foreign_keys(_cat(spark, root))
 
 
 def audit_emails(spark, root):
+    """Users whose non-null email breaks the address pattern."""
     return audits.audit_emails(_cat(spark, root))
 
 
 def audit_urls(spark, root):
+    """Band links and cover links that are present but not valid web links."""
     return audits.audit_urls(_cat(spark, root))
 
 
 def audit_ranges(spark, root):
+    """Negative track durations and non-positive copy ids."""
     return audits.audit_ranges(_cat(spark, root))
 
 
 def audit_domain_casts(spark, root):
+    """Feed texts that fail conversion to their year, duration, format or grade type, counted per
+    table, column and text."""
     return audits.audit_domain_casts(_cat(spark, root))
 
 
 def copies_quarantine(spark, root):
+    """Every raw copy row that cannot be published, with its first failing reason: unknown_user,
+    bad_year, bad_format, bad_condition, unknown_album, unknown_edition (the last two only for
+    rows with every part present)."""
     return _written(spark, publish.quarantine_copies(_cat(spark, root)), "quarantine")
 
 
 def catalog_publish_gate(spark, root):
+    """Violation count of every (rule, table) pair, zero included, and whether the catalogue may be
+    published (no violation anywhere)."""
     return publish.publish_gate(_cat(spark, root))
 
 
 def catalog_load(spark, root):
+    """Stage, build, audit and (only when clean) publish the catalogue."""
     return publish.load_catalog(_cat(spark, root))
 
 
 def catalog_partitioned_export(spark, root):
+    """Write editions by album year and copies by format into a new export folder (one folder per
+    value, nulls in their own) and count the rows each partition folder received."""
     return publish.export_partitioned(_cat(spark, root))
 
 
 # -- reports -----------------------------------------------------------------
 def albums_with_many_tracks(spark, root):
+    """Albums with more than ``more_than`` tracks, fewest tracks first; tracks without a duration
+    count."""
     return reports.albums_with_many_tracks(_cat(spark, root))
 
 
 def user_copies_by_format(spark, root):
+    """Copies in format ``fmt`` owned by users whose full name is ``name``."""
     return reports.user_copies_by_format(_cat(spark, root))
 
 
 def longest_albums(spark, root):
+    """Albums whose tracks add up to the greatest total, all ties included; every album when no
+    total is known."""
     return reports.longest_albums(_cat(spark, root))
 
 
 def user_wishlist(spark, root):
+    """Albums wished for by users named ``name``, with each album's band."""
     return reports.user_wishlist(_cat(spark, root))
 
 
 def editions_by_release_year(spark, root):
+    """Editions whose album (not edition) was released from ``lo`` to ``hi``, by album year and
+    then title in code-point order."""
     return reports.editions_by_release_year(_cat(spark, root))
 
 
 def bands_in_genre(spark, root):
+    """Distinct bands with at least one album listed in ``genre`` (exact)."""
     return reports.bands_in_genre(_cat(spark, root))
 
 
 def duration_of_early_editions(spark, root):
+    """Per album with an edition before ``before``: its track seconds summed once per such edition,
+    i.e. over every (album row, track, early edition) triple (a 300 s album with two early
+    editions gives 600)."""
     return reports.duration_of_early_editions(_cat(spark, root))
 
 
 def trade_matches(spark, root):
+    """Copies owned by users named ``owner`` of albums wished for by users named ``wisher``."""
     return reports.trade_matches(_cat(spark, root))
 
 
 def copies_in_top_condition(spark, root):
+    """Copies graded in ``grades`` owned by users whose full name is LIKE ``pattern``
+    (case-sensitive)."""
     return reports.copies_in_top_condition(_cat(spark, root))
 
 
 def collection_stats(spark, root):
+    """Per user with copies: number of copies and the earliest, latest and mean album year (mean
+    rounded half away from zero)."""
     return reports.collection_stats(_cat(spark, root))
 
 
 def bands_with_many_editions(spark, root):
+    """Bands whose albums have more than ``more_than`` editions in total."""
     return reports.bands_with_many_editions(_cat(spark, root))
 
 
 def top_collectors(spark, root):
+    """Users owning the most copies, all ties included."""
     return reports.top_collectors(_cat(spark, root))
 
 
 # -- analytics ---------------------------------------------------------------
 def _analytics(fn_name):
+    from spindle.plans import analytics
+
     def job(spark, root):
-        from spindle.plans import analytics
         return getattr(analytics, fn_name)(_cat(spark, root))
     job.__name__ = fn_name
+    job.__doc__ = getattr(analytics, fn_name).__doc__
     return job
 
 
@@ -221,39 +265,50 @@ CURATED_FEEDS = ("users", "albums", "editions", "tracks", "wishes", "copies")
 
 # -- streams -----------------------------------------------------------------
 def feed_volume_daily(spark, root):
+    """Rows, files and late rows per feed and UTC load day."""
     from spindle.streaming import feeds
     return feeds.feed_volume_daily(spark, root)
 
 
 def copies_per_user_stream(spark, root):
+    """Per registered user: copy rows, distinct album texts, last load time."""
     from spindle.streaming import feeds
     return feeds.copies_per_user_stream(spark, root)
 
 
 def album_owner_alerts_stream(spark, root):
+    """Per owner and album held: copies held and how many other users wish for the album (wishes
+    arriving after the copy included)."""
     from spindle.streaming import feeds
     return feeds.album_owner_alerts_stream(spark, root)
 
 
 def wish_arrivals_weekly_stream(spark, root):
+    """New wishes per album text and week of first arrival."""
     from spindle.streaming import feeds
     return feeds.wish_arrivals_weekly_stream(spark, root)
 
 
 # -- file-by-file loads ------------------------------------------------------
 def copies_incremental_load(spark, root):
+    """Append each copies file once, typed and numbered after the last id."""
     from spindle.plans import incremental
     base = incremental.load_dir(spark, "copies", root)
     return incremental.load_copies_incrementally(_cat(spark, root), base)
 
 
 def wishes_incremental_merge(spark, root):
+    """Merge each wishes file into the wishes table, adding only wishes not already present (the
+    staged key is the wish as delivered, so the table always equals the curated wishes of the
+    files merged so far)."""
     from spindle.plans import incremental
     base = incremental.load_dir(spark, "wishes", root)
     return incremental.merge_wishes_incrementally(_cat(spark, root), base)
 
 
 def user_profile_history(spark, root):
+    """Merge each users file into a dated history of (full name, email) versions per username; a
+    version seen again keeps its first date."""
     from spindle.plans import incremental
     base = incremental.load_dir(spark, "user_versions", root)
     return incremental.track_user_versions(_cat(spark, root), base)
@@ -261,46 +316,60 @@ def user_profile_history(spark, root):
 
 # -- estimates and graphs ----------------------------------------------------
 def approx_distinct_owners_per_album(spark, root):
+    """Estimated distinct owners per album key (never below 1)."""
     from spindle.plans import estimates
     return estimates.approx_distinct_owners_per_album(_cat(spark, root))
 
 
 def approx_duration_quantiles_by_genre(spark, root):
+    """Median and 90th percentile track duration per genre (a track counts once per genre of its
+    album), with exact value counts."""
     from spindle.plans import estimates
     return estimates.approx_duration_quantiles_by_genre(_cat(spark, root))
 
 
 def approx_top_wished_albums(spark, root):
+    """The ``k`` most wished-for album keys with their wish counts."""
     from spindle.plans import estimates
     return estimates.approx_top_wished_albums(_cat(spark, root))
 
 
 def trade_graph_components(spark, root):
+    """Per user with at least one possible trade: the least username of the user's component and
+    the component's size."""
     from spindle.plans import trade_graph
     return trade_graph.trade_graph_components(_cat(spark, root))
 
 
 def collector_trade_rank(spark, root):
+    """PageRank of users on edges wisher -> owner (distinct, owner != wisher)."""
     from spindle.plans import trade_graph
     return trade_graph.collector_trade_rank(_cat(spark, root))
 
 
 # -- learned views -----------------------------------------------------------
 def missing_genre_inference(spark, root):
+    """Suggested genre for every catalogue album key that lists no genre."""
     from spindle.plans import learning
     return learning.missing_genre_inference(_cat(spark, root))
 
 
 def collector_segments(spark, root):
+    """Each collector's segment from k-means over the copy-share features, with the segment's
+    dominant format and grade for reading the result."""
     from spindle.plans import learning
     return learning.collector_segments(_cat(spark, root))
 
 
 def similar_albums_by_owners(spark, root):
+    """Pairs of albums (each with at least ``min_owners`` owners) whose owner sets have Jaccard
+    similarity of at least ``threshold``."""
     from spindle.plans import similarity
     return similarity.similar_albums_by_owners(_cat(spark, root))
 
 
 def album_recommendations(spark, root):
+    """Ten unseen catalogue albums per user with copies or wishes, ranked by implicit ALS
+    blended with popularity."""
     from spindle.plans import recommend
     return recommend.album_recommendations(_cat(spark, root))

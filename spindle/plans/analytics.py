@@ -52,8 +52,9 @@ RAW_COPY_ORDER = FEED_COLUMNS["copies"] + LOAD_COLUMNS
 def number_raw_copies(cat) -> DataFrame:
     """Every raw copy row, unchanged, with a dense id 1..N (equal rows get
     distinct ids; numbering follows the column order so reruns agree)."""
-    raw = cat.raw("copies").select(*RAW_COPY_ORDER)
-    return number_rows(raw, [F.col(c).asc_nulls_last() for c in RAW_COPY_ORDER], "copy_id")
+    raw = cat.raw("copies").select(*RAW_COPY_ORDER, F.monotonically_increasing_id().alias("_scan_pos"))
+    order = [F.col(c).asc_nulls_last() for c in RAW_COPY_ORDER] + [F.col("_scan_pos")]
+    return number_rows(raw, order, "copy_id").drop("_scan_pos")
 
 
 # -- data-quality views ------------------------------------------------------
@@ -185,6 +186,7 @@ def trade_pairs(cat, hot_rows: int = HOT_ALBUM_WISHERS) -> DataFrame:
 
 
 def trade_matches_all_pairs(cat) -> DataFrame:
+    """For every owner and wisher pair: albums and (copy, wish) row pairs that match."""
     return trade_pairs(cat).select("owner", "wisher", "n_albums", "n_copies")
 
 

@@ -158,3 +158,19 @@ def test_salted_trade_pairs_equal_plain_join(spark):
     plain = analytics.trade_pairs(cat, hot_rows=10 ** 12)
     salted = analytics.trade_pairs(cat, hot_rows=2)
     assert rows_of(salted) == rows_of(plain)
+
+
+def test_title_variants_match_python_folding(spark):
+    import unicodedata
+    from collections import defaultdict
+    cat = Catalog.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    titles = set()
+    for feed in ("albums", "wishes", "copies"):
+        titles |= {r.album_title for r in cat.raw(feed).select("album_title").collect()
+                   if r.album_title is not None}
+    groups = defaultdict(list)
+    for t in titles:
+        groups[" ".join(unicodedata.normalize("NFKC", t).casefold().split())].append(t)
+    expected = sorted((k, len(v), tuple(sorted(v, key=lambda x: x.encode("utf-8"))))
+                      for k, v in groups.items() if len(v) >= 2)
+    assert rows_of(analytics.title_variant_groups(cat)) == expected
