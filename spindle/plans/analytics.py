@@ -52,7 +52,8 @@ RAW_COPY_ORDER = FEED_COLUMNS["copies"] + LOAD_COLUMNS
 def number_raw_copies(cat) -> DataFrame:
     """Every raw copy row, unchanged, with a dense id 1..N (equal rows get
     distinct ids; numbering follows the column order so reruns agree)."""
-    raw = cat.raw("copies").select(*RAW_COPY_ORDER, F.monotonically_increasing_id().alias("_scan_pos"))
+    raw = cat.raw("copies").select(*RAW_COPY_ORDER,
+                                   F.monotonically_increasing_id().alias("_scan_pos"))
     order = [F.col(c).asc_nulls_last() for c in RAW_COPY_ORDER] + [F.col("_scan_pos")]
     return number_rows(raw, order, "copy_id").drop("_scan_pos")
 

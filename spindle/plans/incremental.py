@@ -89,11 +89,11 @@ def _absorb(ledger: FileLedger, raw: DataFrame, step, schema, stop_after: int |
         part_df = step(rows, ledger, last_id)
         part = ledger.new_part(seq)
         part_df.write.parquet(part)
-        written = ledger.spark.read.schema(schema).parquet(part)
-        stats = written.agg(F.count(F.lit(1)), F.max(schema.fieldNames()[-1])).first()
-        n_rows = stats[0]
-        if "copy_id" in schema.fieldNames() and n_rows:
-            last_id = stats[1]
+        # Row counts come from the Parquet footers; ids are dense, so the last
+        # id is the previous one plus the rows just written.
+        n_rows = ledger.spark.read.schema(schema).parquet(part).count()
+        if "copy_id" in schema.fieldNames():
+            last_id += n_rows
         ledger.record(seq, src_file, part, n_rows, last_id)
         seq += 1
         absorbed += 1
