@@ -11,7 +11,6 @@ interrupted part is simply never referenced.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from spindle.functions.casts import to_int
 from spindle.operators.relational import number_rows
 from spindle.plans.curated import BUILD_WISHES_SQL, COPY_ORDER, Catalog, typed_copies
-from spindle.session import output_root
+from spindle.session import state_dir
 
 LEDGER_SCHEMA = "seq long, src_file string, part string, n_rows long, last_id long"
 
@@ -62,8 +61,7 @@ class FileLedger:
 
 def load_dir(spark: SparkSession, name: str, root: str) -> str:
     """State folder of one load, fixed per input folder so a rerun resumes."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/loads/{name}-{digest}"
+    return state_dir(spark, "loads", name, root)
 
 
 def files_in_load_order(raw: DataFrame) -> list[str]:

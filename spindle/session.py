@@ -40,3 +40,17 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A folder no earlier run has used; names sort by start time."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{output_root(spark)}/{kind}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+# Version of the state layout kept by streams and incremental loads; a change
+# to what they store moves them to fresh folders instead of resuming old state.
+STATE_VERSION = 2
+
+
+def state_dir(spark: SparkSession, kind: str, name: str, root: str) -> str:
+    """Folder of one stream's or load's state, fixed per input folder (so a
+    rerun resumes) and per state version."""
+    import hashlib
+    key = f"{root.rstrip('/')}|{name}|v{STATE_VERSION}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{kind}/{name}-{digest}"

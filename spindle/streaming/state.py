@@ -9,22 +9,20 @@ under a new attempt, and readers keep one row per key from the latest batch.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from spindle.session import output_root
+from spindle.session import state_dir
 from spindle.sources.tables import table_path
 
 
 def stream_dir(spark: SparkSession, name: str, root: str) -> str:
     """Folder holding one stream's checkpoint and change log, fixed per input
     folder so that a second run resumes the first."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{name}-{digest}"
+    return state_dir(spark, "streams", name, root)
 
 
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
