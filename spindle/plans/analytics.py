@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindle.functions.casts import duration_seconds
+from spindle.functions.casts import duration_seconds, to_condition, to_format, to_int
 from spindle.functions.text import normal_title
 from spindle.operators.relational import keep_max_with_ties, number_rows, salted_join
 from spindle.plans.curated import sql_duration, with_catalog
@@ -141,29 +141,39 @@ def edition_before_album(cat) -> DataFrame:
 
 def format_condition_counts(cat) -> DataFrame:
     """Copies and distinct owners per (format, condition)."""
-    per_owner = cat.copies_typed.groupBy("format", "condition", "username").agg(_n().alias("_n"))
+    raw = cat.staged("copies")
+    per_owner = cat.registered(raw.groupBy(
+        to_format("format").alias("format"), to_condition("condition").alias("condition"),
+        "username").agg(_n().alias("_n")))
     return per_owner.groupBy("format", "condition").agg(
         F.sum("_n").cast("long").alias("n_copies"), _n().alias("n_owners"))
 
 
 def top_collectors_by_format(cat) -> DataFrame:
     """Per format, the users owning the most copies in it, ties included."""
-    counts = cat.copies_typed.where(F.col("format").isNotNull()).groupBy(
-        "format", "username").agg(_n().alias("n_copies"))
+    raw = cat.staged("copies").select("username", to_format("format").alias("format"))
+    counts = cat.registered(raw.where(F.col("format").isNotNull()).groupBy(
+        "format", "username").agg(_n().alias("n_copies")))
     return keep_max_with_ties(counts, "n_copies", ["format"]).select(
         "format", "username", "n_copies")
 
 
 def _owner_album(cat) -> DataFrame:
-    """Copy rows per (owner, album key)."""
-    return _keyed(cat.copies_typed).groupBy(F.col("username").alias("owner"), *ALBUM).agg(
-        _n().alias("_c"))
+    """Copy rows per (owner, album key) of registered owners.  Rows are
+    counted before the registered-user check, so that check sees one row per
+    (user, album)."""
+    raw = cat.staged("copies").select("username", "album_title",
+                                      to_int("album_year").alias("album_year"))
+    counts = _keyed(raw).groupBy("username", *ALBUM).agg(_n().alias("_c"))
+    return cat.registered(counts).withColumnRenamed("username", "owner")
 
 
 def _wisher_album(cat) -> DataFrame:
-    """Wish rows per (wisher, album key)."""
-    return _keyed(cat.wishes).groupBy(F.col("username").alias("wisher"), *ALBUM).agg(
-        _n().alias("_w"))
+    """Wish rows per (wisher, album key) of registered wishers."""
+    raw = cat.staged("wishes").select("username", "album_title",
+                                      to_int("album_year").alias("album_year"))
+    counts = _keyed(raw).groupBy("username", *ALBUM).agg(_n().alias("_w"))
+    return cat.registered(counts).withColumnRenamed("username", "wisher")
 
 
 # Album keys wished by more users than this are split over several tasks when

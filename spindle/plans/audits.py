@@ -68,7 +68,10 @@ def audit_foreign_keys(cat) -> DataFrame:
     """Child rows whose fully present reference matches no parent row.
 
     Every reference's child and parent keys are compared as text arrays, so
-    all nine references are checked by one anti-join.
+    all nine references are checked by one anti-join.  Child rows are counted
+    per distinct key first, so a key carried by a huge share of rows (one
+    very active user, one popular album) is a single row in the join; the
+    counts are expanded back to one output row per violating child row.
     """
     children, parents = [], []
     for child, ccols, parent, pcols in FOREIGN_KEYS:
@@ -82,8 +85,11 @@ def audit_foreign_keys(cat) -> DataFrame:
         parents.append(cat.table(parent).select(
             F.lit(ref).alias("reference"), as_text_array(pcols).alias("key_value")))
     known = _union(parents).distinct()
-    return _union(children).join(known, ["reference", "key_value"], "left_anti").select(
-        "table_name", "reference", "key_value")
+    counted = _union(children).groupBy("table_name", "reference", "key_value").agg(
+        F.count(F.lit(1)).alias("_n"))
+    missing = counted.join(known, ["reference", "key_value"], "left_anti")
+    repeat = F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int")))
+    return missing.select("table_name", "reference", "key_value", repeat.alias("_r")).drop("_r")
 
 
 def audit_emails(cat) -> DataFrame:
