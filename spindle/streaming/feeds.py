@@ -5,6 +5,12 @@ Each job reads raw tables with ``readStream``, keeps a stateful aggregate
 state.  Only mergeable aggregates are kept in the stream (counts, minimum,
 maximum, one row per distinct key); distinct counts are taken when the state
 is read, so arrival order and restarts never change the result.
+
+No watermark is used: files are loaded up to a month after their date and
+every row must count whatever its arrival order, so the state keeps one row
+per group key (per file, per user and album, per wish).  At scale that state
+belongs in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
