@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audits, publish, reports, staging
+from spindle.plans import audits, publish, reports
 from spindle.plans.curated import Catalog
-from spindle.schemas import CURATED_SCHEMAS
+from spindle.schemas import CURATED_SCHEMAS, FEEDS
 from spindle.session import new_run_dir
 
 
@@ -32,19 +32,19 @@ def feed_stage_dedup(spark, root):
     return raw and staged row counts per feed."""
     cat = _cat(spark, root)
     run = new_run_dir(spark, "staged")
-    for feed in ("users", "albums", "editions", "tracks", "wishes", "copies"):
-        cat.staged(feed).write.parquet(f"{run}/{feed}")
-    audits.audit_album_id_unique(
-        Catalog(spark, {"albums": spark.read.parquet(f"{run}/albums")})
-    ).write.parquet(f"{run}/albums_id_conflicts")
-    return staging.stage_counts(cat)
+    staged = publish.stage_feeds(cat, run)
+    audits.audit_album_id_unique(staged).write.parquet(f"{run}/albums_id_conflicts")
+    # Both counts come from Parquet footers of the raw and the written tables.
+    counts = [(feed, cat.raw(feed).count(), staged.staged(feed).count()) for feed in FEEDS]
+    return spark.createDataFrame(counts, "feed string, raw_rows bigint, staged_rows bigint")
 
 
 def _build(name):
     def job(spark, root):
         return _written(spark, _cat(spark, root).table(name), name)
     job.__name__ = f"build_{name}"
-    job.__doc__ = f"Build and write the curated {name} table ({', '.join(CURATED_SCHEMAS[name].fieldNames())})."
+    columns = ", ".join(CURATED_SCHEMAS[name].fieldNames())
+    job.__doc__ = f"Build and write the curated {name} table ({columns})."
     return job
 
 
@@ -254,14 +254,12 @@ def feed_csv_parse(spark, root):
     parsed = delimited.parse_lines(read_table(spark, root, "feed_lines"))
     run = new_run_dir(spark, "parsed")
     stored = _written(spark, parsed, "parsed_lines")
-    for feed in CURATED_FEEDS:
+    for feed in FEEDS:
         delimited.bind_feed(stored, feed).write.parquet(f"{run}/{feed}")
     delimited.quarantined(stored).write.parquet(f"{run}/quarantine")
     return stored
 
 
-CURATED_FEEDS = ("users", "albums", "editions", "tracks", "wishes", "copies")
-
 
 # -- streams -----------------------------------------------------------------
 def feed_volume_daily(spark, root):

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import make_raw, rows_of
 from spindle.plans import analytics, publish, reports
 from spindle.plans.curated import Catalog
+from spindle.schemas import FEED_COLUMNS
+from spindle.schemas import FEEDS as FEED_NAMES
 
 
 def _catalog(spark, **feeds):
@@ -144,13 +145,16 @@ def test_partitioned_export_round_trip(spark, tmp_path):
 
 
 def test_staged_counts_law(spark):
+    from spindle.plans.staging import stage_counts
     cat = Catalog.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    for r in cat.spark.createDataFrame([], "x int").sparkSession.createDataFrame(
-            __import__("spindle.plans.staging", fromlist=["x"]).stage_counts(cat).collect()).collect():
+    rows = stage_counts(cat).collect()
+    assert sorted(r.feed for r in rows) == sorted(FEED_NAMES)
+    for r in rows:
         assert r.staged_rows <= r.raw_rows
         if r.feed == "copies":
             assert r.staged_rows == r.raw_rows
-    assert F is not None
+        else:
+            assert r.staged_rows == cat.raw(r.feed).select(*FEED_COLUMNS[r.feed]).distinct().count()
 
 
 def test_salted_trade_pairs_equal_plain_join(spark):
