@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from spindle.functions.casts import to_int
 from spindle.operators.relational import number_rows
 from spindle.plans.curated import BUILD_WISHES_SQL, COPY_ORDER, Catalog, typed_copies
-from spindle.session import state_dir
+from spindle.session import checkpoint_root, state_dir
 
 LEDGER_SCHEMA = "seq long, src_file string, part string, n_rows long, last_id long"
 
@@ -107,6 +107,7 @@ def load_copies_incrementally(cat: Catalog, base: str, stop_after: int | None =
     """
     from spindle.schemas import CURATED_SCHEMAS
     schema = CURATED_SCHEMAS["copies"]
+    cat = _with_fixed_users(cat)
 
     def step(rows, ledger, last_id):
         typed = typed_copies(cat.registered(rows))
@@ -119,6 +120,15 @@ def load_copies_incrementally(cat: Catalog, base: str, stop_after: int | None =
     return _absorb(ledger, cat.raw("copies"), step, schema, stop_after)
 
 
+def _with_fixed_users(cat: Catalog) -> Catalog:
+    """The same catalogue with its registered usernames checkpointed once, so
+    per-file steps do not deduplicate the users feed again."""
+    fixed = Catalog(cat.spark, {feed: cat.raw(feed) for feed in ("users", "copies", "wishes")})
+    checkpoint_root(cat.spark)
+    fixed.__dict__["usernames"] = cat.usernames.checkpoint(eager=True)
+    return fixed
+
+
 WISH_STATE = "username string, album_title string, album_year_text string, album_year int"
 
 
@@ -129,6 +139,7 @@ def merge_wishes_incrementally(cat: Catalog, base: str, stop_after: int | None =
     from pyspark.sql.types import _parse_datatype_string
     schema = _parse_datatype_string(WISH_STATE)
     key = ["username", "album_title", "album_year_text"]
+    cat = _with_fixed_users(cat)
 
     def step(rows, ledger, last_id):
         new = cat.registered(rows.select("username", "album_title",

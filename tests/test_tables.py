@@ -178,3 +178,18 @@ def test_title_variants_match_python_folding(spark):
     expected = sorted((k, len(v), tuple(sorted(v, key=lambda x: x.encode("utf-8"))))
                       for k, v in groups.items() if len(v) >= 2)
     assert rows_of(analytics.title_variant_groups(cat)) == expected
+
+
+def test_stopped_load_is_never_read_and_rerun_publishes(spark, tmp_path):
+    wishes = [("ana1", "Blue", "1992")]
+    copies = [("ana1", "Blue", "1992", "1992", "US", "CD", "M")]
+    cat = _catalog(spark, users=USERS, albums=ALBUMS, editions=EDITIONS, wishes=wishes,
+                   copies=copies, tracks=[(1, "a", "3:00")])
+    base = tmp_path / "catalog"
+    # A load stopped after writing its tables but before its audits finished.
+    publish.write_tables(publish.stage_feeds(cat, str(base / "run-00000000T000000000000-stop")),
+                         str(base / "run-00000000T000000000000-stop"))
+    assert publish.latest_published_run(spark, str(base)) is None
+    done = str(base / "run-99990101T000000000000-done")
+    assert all(r.published for r in publish.load_catalog(cat, done).collect())
+    assert publish.latest_published_run(spark, str(base)).endswith("run-99990101T000000000000-done")
