@@ -8,6 +8,7 @@ DataFrame; jobs whose purpose is to publish data also write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spindle.plans import audits, publish, reports
 from spindle.plans.curated import Catalog
@@ -39,9 +40,20 @@ def feed_stage_dedup(spark, root):
     return spark.createDataFrame(counts, "feed string, raw_rows bigint, staged_rows bigint")
 
 
+# Builds whose feed text converts to typed columns also write the texts that
+# failed conversion next to the table.
+_CAST_TABLES = {t for t, _, _ in audits.CAST_CHECKS}
+
+
 def _build(name):
     def job(spark, root):
-        return _written(spark, _cat(spark, root).table(name), name)
+        cat = _cat(spark, root)
+        path = new_run_dir(spark, name)
+        cat.table(name).write.parquet(f"{path}/table")
+        if name in _CAST_TABLES:
+            failures = audits.audit_domain_casts(cat).where(F.col("table_name") == name)
+            failures.write.parquet(f"{path}/cast_failures")
+        return spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{path}/table")
     job.__name__ = f"build_{name}"
     columns = ", ".join(CURATED_SCHEMAS[name].fieldNames())
     job.__doc__ = f"Build and write the curated {name} table ({columns})."
