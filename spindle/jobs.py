@@ -8,7 +8,6 @@ DataFrame; jobs whose purpose is to publish data also write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spindle.plans import audits, publish, reports
 from spindle.plans.curated import Catalog
@@ -49,10 +48,10 @@ def _build(name):
     def job(spark, root):
         cat = _cat(spark, root)
         path = new_run_dir(spark, name)
-        cat.table(name).write.parquet(f"{path}/table")
+        outputs = {"table": cat.table(name)}
         if name in _CAST_TABLES:
-            failures = audits.audit_domain_casts(cat).where(F.col("table_name") == name)
-            failures.write.parquet(f"{path}/cast_failures")
+            outputs["cast_failures"] = audits.audit_domain_casts(cat, [name])
+        publish.write_concurrently(outputs, path)
         return spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{path}/table")
     job.__name__ = f"build_{name}"
     columns = ", ".join(CURATED_SCHEMAS[name].fieldNames())

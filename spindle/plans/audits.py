@@ -158,11 +158,13 @@ CAST_CHECKS = [
 ]
 
 
-def audit_domain_casts(cat) -> DataFrame:
+def audit_domain_casts(cat, tables=None) -> DataFrame:
     """Feed texts that fail conversion to their year, duration, format or
-    grade type, counted per table, column and text."""
+    grade type, counted per table, column and text (optionally only for the
+    given curated tables)."""
     inputs = cast_inputs(cat)
-    failed = _union([_failures(inputs[t].select(c), t, c, conv(c)) for t, c, conv in CAST_CHECKS])
+    checks = [(t, c, conv) for t, c, conv in CAST_CHECKS if tables is None or t in tables]
+    failed = _union([_failures(inputs[t].select(c), t, c, conv(c)) for t, c, conv in checks])
     return failed.groupBy("table_name", "column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("n_rows"))
 

@@ -40,7 +40,7 @@ def publish_gate(cat) -> DataFrame:
         "publish", F.sum("n_violations").over(everything) == 0)
 
 
-def _write_all(jobs: dict[str, DataFrame], base: str) -> None:
+def write_concurrently(jobs: dict[str, DataFrame], base: str) -> None:
     """Write independent DataFrames, submitting the Spark jobs concurrently so
     small tables do not leave the cluster idle between them."""
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
@@ -55,7 +55,7 @@ def stage_feeds(cat, run_dir: str) -> Catalog:
     catalogue built on them, so each feed is deduplicated a single time."""
     spark = cat.spark
     base = f"{run_dir}/_staged"
-    _write_all({feed: cat.staged(feed) for feed in FEED_COLUMNS}, base)
+    write_concurrently({feed: cat.staged(feed) for feed in FEED_COLUMNS}, base)
     staged = {feed: spark.read.schema(cat.staged(feed).schema).parquet(f"{base}/{feed}")
               for feed in FEED_COLUMNS}
     return Catalog(spark, staged, prestaged=True)
@@ -65,7 +65,7 @@ def write_tables(cat, run_dir: str) -> Catalog:
     """Write the eight curated tables into ``run_dir`` and return a catalogue
     that reads them back (later steps reuse the written data)."""
     spark = cat.spark
-    _write_all({name: cat.table(name) for name in CURATED_TABLES}, run_dir)
+    write_concurrently({name: cat.table(name) for name in CURATED_TABLES}, run_dir)
     written = Catalog(spark, {feed: cat.raw(feed) for feed in FEED_COLUMNS},
                       prestaged=cat._prestaged)
     for name in CURATED_TABLES:
