@@ -47,6 +47,14 @@ class Catalog:
         """Catalog over the ``raw_<feed>.parquet`` tables under ``root``."""
         return cls(spark, {feed: read_raw(spark, root, feed) for feed in FEEDS})
 
+    @classmethod
+    def from_delimited(cls, spark: SparkSession, folder: str) -> "Catalog":
+        """Catalog over delivered delimited files, one sub-folder per feed
+        (``<folder>/<feed>/...``); malformed lines are left out."""
+        from spindle.sources.delimited import read_delimited
+        return cls(spark, {feed: read_delimited(spark, f"{folder.rstrip('/')}/{feed}", feed)
+                           for feed in FEEDS})
+
     def raw(self, feed: str) -> DataFrame:
         return self._raw[feed]
 

@@ -96,3 +96,29 @@ def test_read_delimited_round_trip(spark, tmp_path):
     rows = sorted(tuple(r)[:4] for r in df.collect())
     assert rows == [("Ana Ruiz Gil", "anaruiz1", "ana@example.com", "p;w"),
                     ("Luis Lu Pérez", "luis2", None, "x")]
+
+
+def test_delivered_files_load_and_publish(spark, tmp_path):
+    from spindle.plans import publish, reports
+    from spindle.plans.curated import Catalog
+    # Made-up delivered files for all six feeds, CRLF line ends, one header line each.
+    files = {
+        "users": ["full name;user name;email;password", "Ana Gil Ruiz;ana1;ana@example.com;p\\w"],
+        "albums": ["id;title;year;band id;band;link;genres;cover",
+                   "1;Blue;1992;10;The Band;https://example.com/b;['Rock', 'Pop'];NULL"],
+        "editions": ["album;year;country;format", "1;1992;US;CD"],
+        "tracks": ["album;title;duration", "1;Intro;3:10", "1;Intro;NULL", '1;"Outro; Live";4:00'],
+        "wishes": ["user;title;year", "ana1;Blue;1992", "ana1;Blue;1992"],
+        "copies": ["user;title;year;edition year;country;format;condition",
+                   "ana1;Blue;1992;1992;US;CD;M", "ana1;Blue;1992;1992;US;CD;NM"],
+    }
+    for feed, lines in files.items():
+        d = tmp_path / "feeds" / feed / "2024-01-01"
+        d.mkdir(parents=True)
+        (d / f"{feed}_1.csv").write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
+    cat = Catalog.from_delimited(spark, str(tmp_path / "feeds"))
+    assert sorted(r.track_title for r in cat.tracks.collect()) == ["Intro", "Outro; Live"]
+    assert [tuple(r) for r in reports.collection_stats(cat).collect()] == [("ana1", 2, 1992, 1992, 1992)]
+    report = publish.load_catalog(cat, str(tmp_path / "run")).collect()
+    assert all(r.published for r in report)
+    assert publish.read_published(spark, str(tmp_path / "run"), "copies").count() == 2
