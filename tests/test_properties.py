@@ -93,3 +93,19 @@ def test_collection_stats_independent_of_partitioning(spark, parts):
     shuffled = Catalog(spark, {"users": users.repartition(parts),
                                "copies": copies.repartition(parts).orderBy(F.rand(parts))})
     assert rows_of(reports.collection_stats(shuffled)) == base
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(st.sampled_from(["hot", "cold", None]), st.integers(0, 5)),
+                     max_size=40),
+       right=st.lists(st.tuples(st.sampled_from(["hot", "cold", "none", None]), st.integers(0, 3)),
+                      max_size=12),
+       hot_rows=st.integers(0, 6))
+def test_salted_join_equals_plain_join(spark, left, right, hot_rows):
+    from spindle.operators.relational import salted_join
+    big = spark.createDataFrame(left, "k string, a int")
+    small = spark.createDataFrame(right, "k string, b int")
+    got = Counter(tuple(r) for r in salted_join(big, small, ["k"], hot_rows, salts=4)
+                  .select("k", "a", "b").collect())
+    expected = Counter((k, a, b) for k, a in left for k2, b in right if k is not None and k == k2)
+    assert got == expected
