@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from spindle.session import checkpoint_root
 
 
-def connected_components(links: DataFrame, node: str, hub: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Components of a bipartite graph of ``node``s linked through ``hub``s.
 
     Every node starts labelled with itself.  Each round a hub takes the least
     label of its nodes, each node the least label of its hubs, and each node
     then jumps to its label's own label (path halving).  Labels only decrease
     and stay inside the component, so the fixed point labels every node with
-    the least node of its component.  Returns (node, label).
+    the least node of its component, which the loop always reaches.  Returns
+    (node, label).
     """
     checkpoint_root(links.sparkSession)
     links = links.select(node, hub).distinct().checkpoint(eager=True)
     labels = links.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         hub_label = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
         node_label = links.join(hub_label, hub).groupBy(node).agg(F.min("hl").alias("nl"))
         parent = node_label.select(F.col(node).alias("_p"), F.col("nl").alias("pl"))
@@ -35,19 +37,19 @@ def connected_components(links: DataFrame, node: str, hub: str, max_rounds: int
         changed = jumped.join(labels.withColumnRenamed("label", "old"), node).where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
     return labels
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85,
-             tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+             tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
     """PageRank over distinct directed edges ``src -> dst``.
 
     Nodes are all edge ends; teleport is uniform; the rank held by nodes
     without out-edges is spread evenly over all nodes each round; ranks sum to
-    1.  Iterates until the total absolute change is below ``tol``.  Returns
-    (node, rank).
+    1.  Iterates until the total absolute change is below ``tol``; raises if
+    that takes more than ``max_rounds`` (the change shrinks by ``damping`` each
+    round, so only a ``tol`` beyond the precision of doubles gets there).
+    Returns (node, rank).
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct()
@@ -72,5 +74,5 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85,
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("node", "has_out", "rank")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
