@@ -25,7 +25,7 @@ from spindle.llm.batches import slices
 LETTER, NUMBER, OTHER, SPACE = range(4)
 NO_RANK = np.iinfo(np.int32).max
 #: Distinct words whose ids a Python worker keeps.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 
 
 @lru_cache(maxsize=1)

@@ -28,7 +28,7 @@ ANCHOR_BYTES = 64
 #: with more are compared one by one, by hash, over all tasks.
 MOST_STRETCHES = 10_000
 #: Different stretches that are sorted together.
-STRETCHES_PER_TASK = 30_000
+STRETCHES_PER_TASK = 10_000
 STRETCH = "array<struct<anchor:bigint,print:bigint,start:int,count:int>>"
 STRETCH_TYPE = pa.list_(pa.struct([("anchor", pa.int64()), ("print", pa.int64()), ("start", pa.int32()), ("count", pa.int32())]))
 
