@@ -7,13 +7,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.session import new_run_dir
 
 #: Bytes of text that one call of a text function gets, a longer text alone aside.
 SLICE_BYTES = 1 << 20
+#: Most bytes that Spark hands to Python at once; its default, 64 MB for every
+#: running task, can outgrow an executor's memory beside the heap.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_BYTES`` if it is larger."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = spark.conf.get(name)
+    if int(now.rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(name, f"{BATCH_BYTES}b")
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -34,6 +45,7 @@ def map_texts(df: DataFrame, id_col: str, text_col: str,
     column, in the order of ``schema``.  The result has the id column and those
     columns, one row per row of ``df``.
     """
+    limit_batches(df.sparkSession)
     rows = df.select(df[id_col].alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
     out = rows.select("id").schema.simpleString()[7:-1] + ", " + schema
 

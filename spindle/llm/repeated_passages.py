@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.batches import map_texts, slices, stored
+from spindle.llm.batches import limit_batches, map_texts, slices, stored
 from spindle.llm.shingles import RollingHash
 from spindle.llm.suffix_sort import repeated
 
@@ -157,6 +157,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = df.select(df[id_col].alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
     covered = find_repeats(df, id_col, text_col).groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("covered"))
     covered = stored(covered, "repeats-covered")
+    limit_batches(df.sparkSession)
     joined = texts.join(covered, "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

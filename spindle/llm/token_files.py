@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spindle.llm.batches import slices
+from spindle.llm.batches import limit_batches, slices
 from spindle.llm.bpe import TextEncoder, read_spec
 
 SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -80,6 +80,7 @@ def write_token_files(df: DataFrame, tokenizer_file: str, path: str, id_col: str
     executor left is never read.  Parts ascend with the ids.  An empty table
     gives an empty index.
     """
+    limit_batches(df.sparkSession)
     spec = read_spec(tokenizer_file)
     folder = f"{path}/files"
     end = struct.pack("<I", end_id)
