@@ -42,8 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, with the text they decode to checked against it."""
-    file = queries.tokenizer_file()
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text"), file), file)
+    texts = docs.select("doc_id", "source", "lang", "text")
+    encoded = bpe.encode(texts, queries.tokenizer_file(), decoded_col="decoded")
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return encoded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes"))
 

@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.batches import slices
+from spindle.llm.batches import limit_batches, slices
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 NO_RANK = np.iinfo(np.int32).max
 #: Distinct words whose ids a Python worker keeps.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 120_000
 
 
 @lru_cache(maxsize=1)
@@ -203,17 +203,21 @@ def read_spec(tokenizer_file: str) -> str:
         return f.read()
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str,
-                work: Callable[[pa.RecordBatch], pa.Array], size_of: str) -> DataFrame:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != target]
+def _add_columns(df: DataFrame, source: str, added: dict[str, str], size_of: str | None,
+                 work: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``df`` with the columns ``added`` (name and type), made from ``source``;
+    ``size_of`` names the text column by which batches are cut, if any."""
+    limit_batches(df.sparkSession)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in added]
+    fields += [f"`{name}` {kind}" for name, kind in added.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size_of) if size_of else [batch]:
-                kept = [n for n in part.schema.names if n != target]
-                yield pa.RecordBatch.from_arrays([*(part[n] for n in kept), work(part)], names=[*kept, target])
+                kept = [n for n in part.schema.names if n not in added]
+                yield pa.RecordBatch.from_arrays([*(part[n] for n in kept), *work(part[source])], names=[*kept, *added])
 
-    return df.mapInArrow(run, ", ".join([*fields, f"`{target}` {kind}"]))
+    return df.mapInArrow(run, ", ".join(fields))
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
@@ -222,19 +226,32 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
 
-def encode(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def decode_lists(ids: pa.Array, table: list[bytes]) -> pa.Array:
+    """Texts of an Arrow array of id lists."""
+    texts = []
+    for own in ids:
+        known = np.zeros(0, int) if own.values is None else own.values.drop_null().to_numpy(zero_copy_only=False)
+        known = known[(known >= 0) & (known < len(table))]
+        texts.append(b"".join(map(table.__getitem__, known.tolist())).decode("utf-8", "replace"))
+    return pa.array(texts, pa.string())
+
+
+def encode(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids",
+           decoded_col: str | None = None) -> DataFrame:
     """Add ``ids_col``, the token ids of the whole ``text_col``.
 
     A null text counts as empty and gets an empty list.  All rows and columns
-    stay; a column already named ``ids_col`` is replaced.
+    stay; a column already named ``ids_col`` is replaced.  ``decoded_col`` also
+    adds the text decoded from those ids, as ``decode`` would in a second pass.
     """
     spec = read_spec(tokenizer_file)
 
-    def work(part: pa.RecordBatch) -> pa.Array:
-        texts = [t or b"" for t in part[text_col].cast(pa.binary()).to_pylist()]
-        return id_lists(text_encoder(spec).encode(texts))
+    def work(texts: pa.Array) -> list[pa.Array]:
+        ids = id_lists(text_encoder(spec).encode([t or b"" for t in texts.cast(pa.binary()).to_pylist()]))
+        return [ids, decode_lists(ids, merge_table(spec).token_bytes)] if decoded_col else [ids]
 
-    return _map_column(df, text_col, ids_col, "array<int>", work, text_col)
+    added = {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {})
+    return _add_columns(df, text_col, added, text_col, work)
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -244,19 +261,8 @@ def decode(df: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_
     text; ids outside the vocabulary stand for nothing.
     """
     spec = read_spec(tokenizer_file)
-
-    def work(part: pa.RecordBatch) -> pa.Array:
-        table = merge_table(spec).token_bytes
-        texts = []
-        for ids in part[ids_col]:
-            values = ids.values
-            known = [] if values is None else values.drop_null().to_numpy(zero_copy_only=False)
-            known = known.tolist() if len(known) and known.min() >= 0 and known.max() < len(table) else [
-                i for i in known if 0 <= i < len(table)]
-            texts.append(b"".join(map(table.__getitem__, known)).decode("utf-8", "replace"))
-        return pa.array(texts, pa.string())
-
-    return _map_column(df, ids_col, text_col, "string", work, "")
+    return _add_columns(df, ids_col, {text_col: "string"}, None,
+                        lambda ids: [decode_lists(ids, merge_table(spec).token_bytes)])
 
 
 def digests(df: DataFrame, id_col: str, ids_col: str, text_col: str) -> DataFrame:

@@ -80,8 +80,7 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's token ids, and digest of the text decoded from them."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, tokenizer_file()).drop("text")
-    return bpe.digests(bpe.decode(encoded, tokenizer_file()), "doc_id", "token_ids", "decoded")
+    return bpe.digests(bpe.encode(docs, tokenizer_file(), decoded_col="decoded"), "doc_id", "token_ids", "decoded")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
