@@ -20,8 +20,7 @@ EMAIL_PATTERN = (
 # Whole-value pattern of a valid web link: lower-case http:// or https://, one
 # character that is neither ASCII white space nor / $ . ? #, any one character,
 # then no ASCII white space to the end.
-_WS_CLASS = r"\t\n\x0B\f\r "
-URL_PATTERN = rf"(?s)^(http|https)://[^{_WS_CLASS}/$.?#].[^{_WS_CLASS}]*\z"
+URL_PATTERN = r"(?s)^(http|https)://[^\s/$.?#].[^\s]*\z"
 
 
 def _col(c) -> Column:

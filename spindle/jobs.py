@@ -7,6 +7,8 @@ DataFrame; jobs whose purpose is to publish data also write it.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.plans import audits, publish, reports
@@ -139,7 +141,7 @@ def copies_quarantine(spark, root):
 def catalog_publish_gate(spark, root):
     """Violation count of every (rule, table) pair, zero included, and whether the catalogue may be
     published (no violation anywhere)."""
-    return publish.publish_gate(_cat(spark, root))
+    return publish.build_and_gate(_cat(spark, root))
 
 
 def catalog_load(spark, root):
@@ -154,71 +156,26 @@ def catalog_partitioned_export(spark, root):
 
 
 # -- reports -----------------------------------------------------------------
-def albums_with_many_tracks(spark, root):
-    """Albums with more than ``more_than`` tracks, fewest tracks first; tracks without a duration
-    count."""
-    return reports.albums_with_many_tracks(_cat(spark, root))
-
-
-def user_copies_by_format(spark, root):
-    """Copies in format ``fmt`` owned by users whose full name is ``name``."""
-    return reports.user_copies_by_format(_cat(spark, root))
-
-
-def longest_albums(spark, root):
-    """Albums whose tracks add up to the greatest total, all ties included; every album when no
-    total is known."""
-    return reports.longest_albums(_cat(spark, root))
-
-
-def user_wishlist(spark, root):
-    """Albums wished for by users named ``name``, with each album's band."""
-    return reports.user_wishlist(_cat(spark, root))
-
-
-def editions_by_release_year(spark, root):
-    """Editions whose album (not edition) was released from ``lo`` to ``hi``, by album year and
-    then title in code-point order."""
-    return reports.editions_by_release_year(_cat(spark, root))
-
-
-def bands_in_genre(spark, root):
-    """Distinct bands with at least one album listed in ``genre`` (exact)."""
-    return reports.bands_in_genre(_cat(spark, root))
-
-
-def duration_of_early_editions(spark, root):
-    """Per album with an edition before ``before``: its track seconds summed once per such edition,
-    i.e. over every (album row, track, early edition) triple (a 300 s album with two early
-    editions gives 600)."""
-    return reports.duration_of_early_editions(_cat(spark, root))
-
-
-def trade_matches(spark, root):
-    """Copies owned by users named ``owner`` of albums wished for by users named ``wisher``."""
-    return reports.trade_matches(_cat(spark, root))
-
-
-def copies_in_top_condition(spark, root):
-    """Copies graded in ``grades`` owned by users whose full name is LIKE ``pattern``
-    (case-sensitive)."""
-    return reports.copies_in_top_condition(_cat(spark, root))
-
-
-def collection_stats(spark, root):
-    """Per user with copies: number of copies and the earliest, latest and mean album year (mean
-    rounded half away from zero)."""
-    return reports.collection_stats(_cat(spark, root))
-
-
-def bands_with_many_editions(spark, root):
-    """Bands whose albums have more than ``more_than`` editions in total."""
-    return reports.bands_with_many_editions(_cat(spark, root))
+def _report(report):
+    """A report as a job that takes the report's own parameters by name."""
+    @wraps(report)
+    def job(spark, root, **parameters):
+        return report(_cat(spark, root), **parameters)
+    return job
 
 
-def top_collectors(spark, root):
-    """Users owning the most copies, all ties included."""
-    return reports.top_collectors(_cat(spark, root))
+albums_with_many_tracks = _report(reports.albums_with_many_tracks)
+user_copies_by_format = _report(reports.user_copies_by_format)
+longest_albums = _report(reports.longest_albums)
+user_wishlist = _report(reports.user_wishlist)
+editions_by_release_year = _report(reports.editions_by_release_year)
+bands_in_genre = _report(reports.bands_in_genre)
+duration_of_early_editions = _report(reports.duration_of_early_editions)
+trade_matches = _report(reports.trade_matches)
+copies_in_top_condition = _report(reports.copies_in_top_condition)
+collection_stats = _report(reports.collection_stats)
+bands_with_many_editions = _report(reports.bands_with_many_editions)
+top_collectors = _report(reports.top_collectors)
 
 
 # -- analytics ---------------------------------------------------------------
@@ -300,7 +257,7 @@ def wish_arrivals_weekly_stream(spark, root):
 
 # -- file-by-file loads ------------------------------------------------------
 def copies_incremental_load(spark, root):
-    """Append each copies file once, typed and numbered after the last id."""
+    """Append each new copies file once; all copies of registered users, typed and numbered."""
     from spindle.plans import incremental
     base = incremental.load_dir(spark, "copies", root)
     return incremental.load_copies_incrementally(_cat(spark, root), base)
@@ -378,7 +335,7 @@ def similar_albums_by_owners(spark, root):
 
 
 def album_recommendations(spark, root):
-    """Ten unseen catalogue albums per user with copies or wishes, ranked by implicit ALS
-    blended with popularity."""
+    """Ten unseen catalogue albums per user with copies or wishes, ranked by what users of
+    similar taste want."""
     from spindle.plans import recommend
     return recommend.album_recommendations(_cat(spark, root))

@@ -26,18 +26,17 @@ def keep_max_with_ties(df: DataFrame, value: str, groups: Sequence[str] = ()) ->
     return df.join(best, cond, "left_semi")
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Append ``name`` numbering the rows 1..N in ``order`` (nulls last).
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Append ``name`` numbering the rows 1..N, in no particular order.
 
-    The rows are range-sorted once and checkpointed to the shared checkpoint
-    folder, so both passes below see the same partitions even if executors are
-    lost.  Each row's number is its position in its partition plus the count of
-    all earlier partitions; the offsets table has one row per partition.
+    The rows are written once to the shared checkpoint folder, so both passes
+    below see the same partitions even if executors are lost.  Each row's number
+    is its position in its partition plus the count of all earlier partitions;
+    the offsets table has one row per partition.  Nothing is sorted or shuffled.
     """
     checkpoint_root(df.sparkSession)
     cols = df.columns
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    pos = ordered.select(
+    pos = df.checkpoint(eager=True).select(
         "*",
         F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id()
@@ -55,25 +54,23 @@ def as_text_array(cols: Sequence[Column | str]) -> Column:
     return F.array(*[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot_rows: int,
-                salts: int = 32) -> DataFrame:
-    """Inner equi-join that splits hot keys over several tasks.
+def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 pairs_per_task: int = 5_000_000) -> DataFrame:
+    """Inner equi-join of two sides with many rows per key on both.
 
-    Keys carried by more than ``hot_rows`` rows of ``big`` are hot.  Their
-    rows on ``big`` are spread over ``salts`` buckets by a hash of the row, and
-    their rows on ``small`` are copied once per bucket; other keys join as
-    usual.  The result equals the plain join.  The hot-key list has at most
-    ``rows(big) / hot_rows`` entries, which bounds what is broadcast.
+    A key's output is the product of its rows on either side.  Keys with more
+    than ``pairs_per_task`` pairs are cut into as many pieces as that needs:
+    their left rows are dealt out by a hash of the row, their right rows go to
+    every piece.  The result equals the plain join.
     """
     keys = list(keys)
-    hot = (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(*keys, F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
-    others = [c for c in big.columns if c not in keys]
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in others] or [F.lit(0)]), F.lit(salts))
-    b = big.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    s = small.join(hot, keys, "left").select(
-        *small.columns, F.explode(copies).alias("_salt"))
-    return b.join(s, keys + ["_salt"]).drop("_salt")
+    rows = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_l")).join(
+        right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r")), keys)
+    pieces = F.least(F.col("_l"), F.ceil(F.col("_l") * F.col("_r") / pairs_per_task)).cast("int")
+    sizes = rows.select(*keys, pieces.alias("_pieces"))
+    others = [c for c in left.columns if c not in keys]
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in others] or [F.lit(0)]), F.col("_pieces")).cast("int")
+    dealt = left.join(sizes, keys).withColumn("_piece", own).drop("_pieces")
+    copied = right.join(sizes, keys).select(
+        *right.columns, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"))
+    return dealt.join(copied, keys + ["_piece"]).drop("_piece")

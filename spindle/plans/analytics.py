@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.casts import duration_seconds, to_condition, to_format, to_int
 from spindle.functions.text import normal_title
-from spindle.operators.relational import keep_max_with_ties, number_rows, salted_join
+from spindle.operators.relational import keep_max_with_ties, number_rows, product_join
 from spindle.plans.curated import sql_duration, with_catalog
 from spindle.schemas import ALBUM, FEED_COLUMNS, FEEDS, LOAD_COLUMNS
 
@@ -46,16 +46,13 @@ def parse_durations(cat) -> DataFrame:
                     (F.col("duration").isNull() | secs.isNotNull()).alias("ok"))
 
 
-RAW_COPY_ORDER = FEED_COLUMNS["copies"] + LOAD_COLUMNS
+RAW_COPY_COLUMNS = FEED_COLUMNS["copies"] + LOAD_COLUMNS
 
 
 def number_raw_copies(cat) -> DataFrame:
-    """Every raw copy row, unchanged, with a dense id 1..N (equal rows get
-    distinct ids; numbering follows the column order so reruns agree)."""
-    raw = cat.raw("copies").select(*RAW_COPY_ORDER,
-                                   F.monotonically_increasing_id().alias("_scan_pos"))
-    order = [F.col(c).asc_nulls_last() for c in RAW_COPY_ORDER] + [F.col("_scan_pos")]
-    return number_rows(raw, order, "copy_id").drop("_scan_pos")
+    """Every raw copy row, unchanged, with an id 1..N in no particular order
+    (equal rows get distinct ids)."""
+    return number_rows(cat.raw("copies").select(*RAW_COPY_COLUMNS), "copy_id")
 
 
 # -- data-quality views ------------------------------------------------------
@@ -136,7 +133,7 @@ def edition_before_album(cat) -> DataFrame:
     """Copies whose edition year precedes the album's release year."""
     c = cat.copies.where(F.col("edition_year") < F.col("album_year"))
     return c.select("copy_id", "username", "album_title", "album_year", "edition_year",
-                    (F.col("album_year") - F.col("edition_year")).alias("gap"))
+                    (F.col("album_year").cast("long") - F.col("edition_year")).try_cast("int").alias("gap"))
 
 
 def format_condition_counts(cat) -> DataFrame:
@@ -176,21 +173,16 @@ def _wisher_album(cat) -> DataFrame:
     return cat.registered(counts).withColumnRenamed("username", "wisher")
 
 
-# Album keys wished by more users than this are split over several tasks when
-# joined with their owners (the join's output for one key is owners x wishers).
-HOT_ALBUM_WISHERS = 20_000
-
-
-def trade_pairs(cat, hot_rows: int = HOT_ALBUM_WISHERS) -> DataFrame:
+def trade_pairs(cat, pairs_per_task: int = 5_000_000) -> DataFrame:
     """Per (owner, wisher) of different users: albums the owner holds that the
     wisher wants, and the number of (copy, wish) row pairs behind them.
 
     Both sides are reduced to one row per (user, album) before the join, so
     the join emits exactly one row per (owner, wisher, album) triple, which is
-    the size of the answer.  Albums wished for by very many users are salted,
-    so no single task produces one popular album's owner-by-wisher block.
+    the size of the answer.  Albums with very many owners and wishers are
+    split, so no task produces much more than ``pairs_per_task`` of them.
     """
-    pairs = salted_join(_wisher_album(cat), _owner_album(cat), ALBUM, hot_rows).where(
+    pairs = product_join(_wisher_album(cat), _owner_album(cat), ALBUM, pairs_per_task).where(
         F.col("owner") != F.col("wisher"))
     return pairs.groupBy("owner", "wisher").agg(
         _n().alias("n_albums"), F.sum(F.col("_c") * F.col("_w")).cast("long").alias("n_copies"))
@@ -203,14 +195,11 @@ def trade_matches_all_pairs(cat) -> DataFrame:
 
 def mutual_trade_pairs(cat) -> DataFrame:
     """Pairs of users who each own an album the other wishes for."""
-    gives = trade_pairs(cat).select("owner", "wisher", "n_albums")
-    a = gives.where(F.col("owner") < F.col("wisher")).select(
-        F.col("owner").alias("user_a"), F.col("wisher").alias("user_b"),
-        F.col("n_albums").alias("a_gives"))
-    b = gives.where(F.col("owner") > F.col("wisher")).select(
-        F.col("wisher").alias("user_a"), F.col("owner").alias("user_b"),
-        F.col("n_albums").alias("b_gives"))
-    return a.join(b, ["user_a", "user_b"]).select("user_a", "user_b", "a_gives", "b_gives")
+    first = F.col("owner") < F.col("wisher")
+    both = trade_pairs(cat).groupBy(F.least("owner", "wisher").alias("user_a"), F.greatest("owner", "wisher").alias("user_b"))
+    gives = both.agg(F.sum(F.when(first, F.col("n_albums"))).alias("a_gives"),
+                     F.sum(F.when(~first, F.col("n_albums"))).alias("b_gives"))
+    return gives.where(F.col("a_gives").isNotNull() & F.col("b_gives").isNotNull())
 
 
 def wish_availability(cat) -> DataFrame:
@@ -355,7 +344,8 @@ def band_collection_reach(cat) -> DataFrame:
 def format_share_by_decade(cat) -> DataFrame:
     """Share of each format among the editions released in each decade."""
     e = cat.editions.where(F.col("edition_year").isNotNull() & F.col("format").isNotNull())
-    decade = (F.col("edition_year") - F.pmod(F.col("edition_year"), F.lit(10))).cast("int")
+    year = F.col("edition_year").cast("long")
+    decade = (year - F.pmod(year, F.lit(10))).try_cast("int")
     counts = e.groupBy(decade.alias("decade"), "format").agg(_n().alias("n_editions"))
     per_decade = Window.partitionBy("decade")  # at most one row per format in a decade
     return counts.withColumn(
@@ -372,18 +362,12 @@ def longest_albums_per_genre(cat) -> DataFrame:
 
 
 # -- reference SQL (DuckDB, over views named after the raw tables) -----------
-def _sql_order(cols) -> str:
-    return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
-
-
 PARSE_TRACK_DURATION_SQL = f"""
 SELECT album_id, track_title, duration, d AS duration_s, (duration IS NULL OR d IS NOT NULL) AS ok
 FROM (SELECT *, {sql_duration('duration')} AS d FROM raw_tracks)"""
 
-COPY_ID_ASSIGN_SQL = f"""
-SELECT {', '.join(RAW_COPY_ORDER)},
-       row_number() OVER (ORDER BY {_sql_order(RAW_COPY_ORDER)})::BIGINT AS copy_id
-FROM raw_copies"""
+COPY_ROWS_SQL = f"""
+SELECT {', '.join(RAW_COPY_COLUMNS)} FROM raw_copies"""
 
 UNKNOWN_USER_ROWS_SQL = with_catalog("""
 SELECT 'wishes' AS feed, username, count(*) AS n_rows FROM s_wishes

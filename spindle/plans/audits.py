@@ -124,11 +124,12 @@ def audit_ranges(cat) -> DataFrame:
     return tracks.unionByName(copies)
 
 
-def _failures(df: DataFrame, table: str, column: str, converted) -> DataFrame:
-    raw = F.col(column)
-    return df.where(~converts(raw, converted)).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        raw.alias("raw_value"))
+def _failures(df: DataFrame, table: str, checks: list) -> DataFrame:
+    """Texts of all checked columns of one table that fail, in one pass over it."""
+    texts = F.array(*[F.struct(
+        F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
+        converts(c, convert(c)).alias("fine")) for c, convert in checks])
+    return df.select(F.inline(F.filter(texts, lambda t: ~t["fine"]))).drop("fine")
 
 
 def cast_inputs(cat) -> dict[str, DataFrame]:
@@ -163,8 +164,11 @@ def audit_domain_casts(cat, tables=None) -> DataFrame:
     grade type, counted per table, column and text (optionally only for the
     given curated tables)."""
     inputs = cast_inputs(cat)
-    checks = [(t, c, conv) for t, c, conv in CAST_CHECKS if tables is None or t in tables]
-    failed = _union([_failures(inputs[t].select(c), t, c, conv(c)) for t, c, conv in checks])
+    checks: dict[str, list] = {}
+    for table, column, convert in CAST_CHECKS:
+        if tables is None or table in tables:
+            checks.setdefault(table, []).append((column, convert))
+    failed = _union([_failures(inputs[t], t, own) for t, own in checks.items()])
     return failed.groupBy("table_name", "column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("n_rows"))
 

@@ -20,18 +20,12 @@ from spindle.plans.staging import stage
 from spindle.schemas import CURATED_SCHEMAS, FEED_COLUMNS, FEEDS
 from spindle.sources.tables import read_raw
 
-# Order that numbers copies: all other curated columns, nulls last.
-COPY_ORDER = ["username", "album_title", "album_year", "country", "edition_year",
-              "format", "condition"]
-
-
-def typed_copies(copies: DataFrame, *extra: str) -> DataFrame:
+def typed_copies(copies: DataFrame) -> DataFrame:
     """Copy rows with years, format and grade converted (ids not yet added)."""
     return copies.select(
         "username", "album_title", to_int("album_year").alias("album_year"),
         "country", to_int("edition_year").alias("edition_year"),
-        to_format("format").alias("format"), to_condition("condition").alias("condition"),
-        *extra)
+        to_format("format").alias("format"), to_condition("condition").alias("condition"))
 
 
 class Catalog:
@@ -50,7 +44,7 @@ class Catalog:
     @classmethod
     def from_delimited(cls, spark: SparkSession, folder: str) -> "Catalog":
         """Catalog over delivered delimited files, one sub-folder per feed
-        (``<folder>/<feed>/...``); malformed lines are left out."""
+        (``<folder>/<feed>/...``); malformed lines are written apart."""
         from spindle.sources.delimited import read_delimited
         return cls(spark, {feed: read_delimited(spark, f"{folder.rstrip('/')}/{feed}", feed)
                            for feed in FEEDS})
@@ -146,14 +140,9 @@ class Catalog:
 
     @cached_property
     def copies(self) -> DataFrame:
-        """Curated copies with ids 1..N, numbered in column order so that reruns
-        give the same ids; equal rows get distinct ids.  Equal rows are ordered
-        by their position in the scan, so even a huge group of identical copies
-        spreads over several range partitions."""
-        staged = self.staged("copies").withColumn("_scan_pos", F.monotonically_increasing_id())
-        typed = typed_copies(self.registered(staged), "_scan_pos")
-        order = [F.col(c).asc_nulls_last() for c in COPY_ORDER] + [F.col("_scan_pos")]
-        return number_rows(typed, order, "copy_id").drop("_scan_pos")
+        """Curated copies with ids 1..N in no particular order; equal rows get
+        distinct ids."""
+        return number_rows(self.copies_typed, "copy_id")
 
     def table(self, name: str) -> DataFrame:
         df = getattr(self, name)
@@ -194,7 +183,6 @@ def _sql_catalog() -> str:
 
     genre_piece = "trim(replace(trim(g, '[]'), '''', ''), ' ')"
     body = "replace(trim(genres, '[]'), ' & ', '')"
-    order = ", ".join(f"{c} ASC NULLS LAST" for c in COPY_ORDER)
     return f"""
 s_users AS (SELECT DISTINCT full_name, username, email, password FROM raw_users),
 s_albums AS (SELECT DISTINCT album_id, album_title, album_year, band_id, band_name, band_url,
@@ -233,7 +221,7 @@ copies_typed AS (SELECT username, album_title, {sql_int('album_year')} AS album_
                  {sql_int('edition_year')} AS edition_year, {fmt('format')} AS format,
                  {cond('condition')} AS condition
                  FROM s_copies WHERE username IN (SELECT username FROM registered)),
-copies AS (SELECT *, row_number() OVER (ORDER BY {order})::BIGINT AS copy_id FROM copies_typed)"""
+copies AS (SELECT *, row_number() OVER ()::BIGINT AS copy_id FROM copies_typed)"""
 
 
 CATALOG_SQL = _sql_catalog()
@@ -252,5 +240,5 @@ BUILD_EDITIONS_SQL = with_catalog("SELECT * FROM editions")
 BUILD_TRACKS_SQL = with_catalog("SELECT * FROM tracks")
 BUILD_ALBUM_GENRES_SQL = with_catalog("SELECT * FROM album_genres")
 BUILD_WISHES_SQL = with_catalog("SELECT * FROM wishes")
-BUILD_COPIES_SQL = with_catalog("SELECT * FROM copies")
+COPIES_WITHOUT_ID_SQL = with_catalog("SELECT * FROM copies_typed")
 TRACK_DURATION_DEDUP_SQL = with_catalog("SELECT * FROM surviving_tracks")

@@ -1,17 +1,20 @@
-"""File-by-file loads: delivered files are absorbed one at a time, in load order.
-
-A load keeps a ledger next to its table: one small record per absorbed file
-(its name, its position in load order, the part folder holding its rows and,
-for copies, the last id used).  The table is the union of the parts the
-ledger names.  A file counts as loaded only once its ledger record exists, and
-the record is written after the file's part has been committed, so a stop at
-any point followed by a restart neither repeats nor skips a file: an
-interrupted part is simply never referenced.
+"""Incremental loads: each run absorbs all files that have arrived since the last.
+
+A load keeps a ledger next to its table, with one record per absorbed file and
+the part that holds its rows.  A run writes the rows of all new files as one
+part and then the ledger records of those files in one commit, so a stop at
+any point followed by a restart neither repeats nor skips a file: a part that
+the ledger doesn't name is never read.  The number of Spark jobs doesn't depend
+on the number of files.
+
+Parts hold every delivered row.  Whether a user is registered is decided when
+the table is read, so a user may register long after the rows arrived.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +22,11 @@ from pyspark.sql.utils import AnalysisException
 
 from spindle.functions.casts import to_int
 from spindle.operators.relational import number_rows
-from spindle.plans.curated import BUILD_WISHES_SQL, COPY_ORDER, Catalog, typed_copies
+from spindle.plans.curated import BUILD_WISHES_SQL, Catalog, typed_copies
+from spindle.schemas import CURATED_SCHEMAS, FEED_COLUMNS
 from spindle.session import state_dir
 
-LEDGER_SCHEMA = "seq long, src_file string, part string, n_rows long, last_id long"
+LEDGER = "src_file string, first_loaded timestamp, part string"
 
 
 class FileLedger:
@@ -32,31 +36,35 @@ class FileLedger:
         self.spark = spark
         self.base = base
 
-    def entries(self) -> list:
-        """Ledger records in load order (one per absorbed file)."""
+    def _read(self, folder: str, schema: str) -> DataFrame:
         try:
-            df = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.base}/ledger/*")
-            rows = df.collect()
-        except AnalysisException:
-            return []
-        first = {}
-        for r in sorted(rows, key=lambda r: r.seq):
-            first.setdefault(r.src_file, r)
-        return list(first.values())
-
-    def new_part(self, seq: int) -> str:
-        return f"{self.base}/parts/{seq:09d}-{uuid.uuid4().hex[:12]}"
-
-    def record(self, seq: int, src_file: str, part: str, n_rows: int, last_id: int) -> None:
-        row = [(seq, src_file, part, n_rows, last_id)]
-        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.json(
-            f"{self.base}/ledger/{seq:09d}-{uuid.uuid4().hex[:12]}")
-
-    def table(self, schema) -> DataFrame:
-        parts = [e.part for e in self.entries() if e.n_rows > 0]
-        if not parts:
+            return self.spark.read.schema(schema).parquet(f"{self.base}/{folder}")
+        except AnalysisException:  # nothing has been written yet
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+
+    def files(self) -> DataFrame:
+        """One row per absorbed file."""
+        return self._read("ledger", LEDGER)
+
+    def rows(self, schema: str) -> DataFrame:
+        """Rows of all parts that the ledger names."""
+        named = self.files().select("part").distinct()
+        return self._read("parts", f"{schema}, part string").join(named, "part", "left_semi").drop("part")
+
+    def absorb(self, raw: DataFrame, step: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> None:
+        """Add ``step`` of the rows of all files that the ledger lacks, or of the
+        first ``stop_after`` of them in load order (ties by name)."""
+        part = uuid.uuid4().hex
+        files = raw.groupBy("src_file").agg(F.min("loaded_at").alias("first_loaded"))
+        new = files.join(self.files(), "src_file", "left_anti").orderBy("first_loaded", "src_file")
+        new = new if stop_after is None else new.limit(stop_after)
+        plan = f"{self.base}/plans/{part}"
+        new.select("src_file", "first_loaded", F.lit(part).alias("part")).coalesce(1).write.parquet(plan)
+        new = self.spark.read.schema(LEDGER).parquet(plan)
+        if new.isEmpty():
+            return
+        step(raw.join(new.select("src_file"), "src_file", "left_semi")).write.parquet(f"{self.base}/parts/part={part}")
+        new.coalesce(1).write.mode("append").parquet(f"{self.base}/ledger")
 
 
 def load_dir(spark: SparkSession, name: str, root: str) -> str:
@@ -64,106 +72,51 @@ def load_dir(spark: SparkSession, name: str, root: str) -> str:
     return state_dir(spark, "loads", name, root)
 
 
-def files_in_load_order(raw: DataFrame) -> list[str]:
-    """Delivered file names ordered by load time, ties by name (one row per
-    file, not per record)."""
-    files = raw.groupBy("src_file").agg(F.min("loaded_at").alias("t")).orderBy("t", "src_file")
-    return [r.src_file for r in files.collect()]
-
-
-def _absorb(ledger: FileLedger, raw: DataFrame, step, schema, stop_after: int | None = None):
-    """Run ``step`` for every file the ledger lacks, in load order."""
-    done = ledger.entries()
-    seen = {e.src_file for e in done}
-    last_id = done[-1].last_id if done else 0
-    seq = done[-1].seq + 1 if done else 0
-    absorbed = 0
-    for src_file in files_in_load_order(raw):
-        if src_file in seen:
-            continue
-        if stop_after is not None and absorbed >= stop_after:
-            break
-        rows = raw.where(F.col("src_file") == src_file)
-        part_df = step(rows, ledger, last_id)
-        part = ledger.new_part(seq)
-        part_df.write.parquet(part)
-        # Row counts come from the Parquet footers; ids are dense, so the last
-        # id is the previous one plus the rows just written.
-        n_rows = ledger.spark.read.schema(schema).parquet(part).count()
-        if "copy_id" in schema.fieldNames():
-            last_id += n_rows
-        ledger.record(seq, src_file, part, n_rows, last_id)
-        seq += 1
-        absorbed += 1
-    return ledger.table(schema)
-
-
 def load_copies_incrementally(cat: Catalog, base: str, stop_after: int | None = None) -> DataFrame:
-    """Append each copies file once, typed and numbered after the last id.
+    """Append each copies file once; return the typed copies of registered users, numbered 1..N.
 
-    Registered users are those of the whole users feed.  Two equal rows in a
-    file stay two copies with two ids.  ``stop_after`` ends the run after that
-    many new files (a later call resumes from the first unloaded file).
+    Registered users are those of the whole users feed as it is now.  Two equal
+    rows in a file stay two copies with two ids.  ``stop_after`` ends the run
+    after that many new files; a later call resumes from the first unloaded one.
     """
-    from spindle.schemas import CURATED_SCHEMAS
-    schema = CURATED_SCHEMAS["copies"]
-
-    def step(rows, ledger, last_id):
-        typed = typed_copies(cat.registered(rows))
-        order = [F.col(c).asc_nulls_last() for c in COPY_ORDER]
-        numbered = number_rows(typed, order, "copy_id")
-        return numbered.select(*schema.fieldNames()[:-1],
-                               (F.col("copy_id") + F.lit(last_id)).alias("copy_id"))
-
     ledger = FileLedger(cat.spark, base)
-    return _absorb(ledger, cat.raw("copies"), step, schema, stop_after)
+    columns = FEED_COLUMNS["copies"]
+    ledger.absorb(cat.raw("copies"), lambda rows: rows.select(*columns), stop_after)
+    rows = ledger.rows(", ".join(f"{c} string" for c in columns))
+    numbered = number_rows(typed_copies(cat.registered(rows)), "copy_id")
+    return numbered.select(*CURATED_SCHEMAS["copies"].fieldNames())
 
 
-
-WISH_STATE = "username string, album_title string, album_year_text string, album_year int"
+def _only_new(rows: DataFrame, kept: DataFrame, key: list[str]) -> DataFrame:
+    return rows.join(kept.select(*key), [rows[k].eqNullSafe(kept[k]) for k in key], "left_anti")
 
 
 def merge_wishes_incrementally(cat: Catalog, base: str, stop_after: int | None = None) -> DataFrame:
-    """Merge each wishes file into the wishes table, adding only wishes not
-    already present (the staged key is the wish as delivered, so the table
-    always equals the curated wishes of the files merged so far)."""
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(WISH_STATE)
-    key = ["username", "album_title", "album_year_text"]
-
-    def step(rows, ledger, last_id):
-        new = cat.registered(rows.select("username", "album_title",
-                                         F.col("album_year").alias("album_year_text")).distinct())
-        current = ledger.table(schema).select(*key)
-        cond = [new[k].eqNullSafe(current[k]) for k in key]
-        fresh = new.join(current, cond, "left_anti")
-        return fresh.select(*key, to_int("album_year_text").alias("album_year"))
-
+    """Merge new wishes files into the table of delivered wishes, adding only
+    those not already present; return the typed wishes of registered users.
+    The result always equals the curated wishes of the files merged so far."""
     ledger = FileLedger(cat.spark, base)
-    merged = _absorb(ledger, cat.raw("wishes"), step, schema, stop_after)
-    return merged.select("username", "album_title", "album_year")
-
-
-VERSION_STATE = "username string, full_name string, email string, valid_from timestamp"
+    key = FEED_COLUMNS["wishes"]
+    schema = ", ".join(f"{c} string" for c in key)
+    kept = ledger.rows(schema)
+    ledger.absorb(cat.raw("wishes"), lambda rows: _only_new(rows.select(*key).distinct(), kept, key), stop_after)
+    return cat.registered(ledger.rows(schema)).select("username", "album_title", to_int("album_year").alias("album_year"))
 
 
 def track_user_versions(cat: Catalog, base: str, stop_after: int | None = None) -> DataFrame:
-    """Merge each users file into a dated history of (full name, email)
+    """Merge new users files into a dated history of (full name, email)
     versions per username; a version seen again keeps its first date."""
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(VERSION_STATE)
+    ledger = FileLedger(cat.spark, base)
     key = ["username", "full_name", "email"]
+    schema = ", ".join(f"{c} string" for c in key) + ", valid_from timestamp"
+    kept = ledger.rows(schema)
 
-    def step(rows, ledger, last_id):
-        new = rows.where(F.col("username").isNotNull()).groupBy(*key).agg(
-            F.min("loaded_at").alias("valid_from"))
-        current = ledger.table(schema).select(*key)
-        cond = [new[k].eqNullSafe(current[k]) for k in key]
-        return new.join(current, cond, "left_anti").select(*key, "valid_from")
+    def versions(rows: DataFrame) -> DataFrame:
+        found = rows.where(F.col("username").isNotNull()).groupBy(*key).agg(F.min("loaded_at").alias("valid_from"))
+        return _only_new(found, kept, key)
 
-    ledger = FileLedger(cat.spark, base)
-    versions = _absorb(ledger, cat.raw("users"), step, schema, stop_after)
-    return close_versions(versions)
+    ledger.absorb(cat.raw("users"), versions, stop_after)
+    return close_versions(ledger.rows(schema))
 
 
 def close_versions(versions: DataFrame) -> DataFrame:

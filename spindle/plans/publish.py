@@ -29,6 +29,12 @@ def _rule_pairs(spark) -> DataFrame:
     return spark.createDataFrame(rows, "rule string, table_name string")
 
 
+def build_and_gate(cat, run_dir: str | None = None) -> DataFrame:
+    """Stage and build all tables once in a run folder, and audit what was written."""
+    run_dir = run_dir or new_run_dir(cat.spark, "gate")
+    return publish_gate(write_tables(stage_feeds(cat, run_dir), run_dir))
+
+
 def publish_gate(cat) -> DataFrame:
     """Violation count of every (rule, table) pair, zero included, and whether
     the catalogue may be published (no violation anywhere)."""
@@ -130,16 +136,16 @@ def quarantine_copies(cat) -> DataFrame:
                        & (F.col("_fmt") == F.col("_e_format"))
                        & (F.col("album_title") == F.col("_e_album_title"))
                        & (F.col("_ay") == F.col("_e_album_year")), "left")
-    album_parts = F.col("album_title").isNotNull() & F.col("_ay").isNotNull()
-    edition_parts = album_parts & F.col("country").isNotNull() & F.col("_ey").isNotNull() \
-        & F.col("_fmt").isNotNull()
+    complete = F.lit(True)
+    for part in ("album_title", "_ay", "country", "_ey", "_fmt"):
+        complete &= F.col(part).isNotNull()
     reason = (
         F.when(F.col("username").isNull() | F.col("_known").isNull(), "unknown_user")
         .when(~converts("album_year", "_ay") | ~converts("edition_year", "_ey"), "bad_year")
         .when(~converts("format", "_fmt"), "bad_format")
         .when(F.col("_cond").isNull(), "bad_condition")
-        .when(album_parts & F.col("_album").isNull(), "unknown_album")
-        .when(edition_parts & F.col("_edition").isNull(), "unknown_edition"))
+        .when(complete & F.col("_album").isNull(), "unknown_album")
+        .when(complete & F.col("_edition").isNull(), "unknown_edition"))
     return typed.select(*FEED_COLUMNS["copies"], "src_file", reason.alias("reason")).where(
         F.col("reason").isNotNull())
 
@@ -153,8 +159,9 @@ def export_partitioned(cat, out_dir: str | None = None) -> DataFrame:
     specs = [("editions", cat.editions, "album_year"), ("copies", cat.copies, "format")]
     parts = []
     for name, df, key in specs:
-        # One shuffle on the partition column keeps each value's rows in few files.
-        df.repartition(key).write.mode("errorifexists").partitionBy(key).parquet(f"{out_dir}/{name}")
+        # One shuffle by value keeps each folder's files few; a value with very
+        # many rows is split over several tasks and files.
+        df.hint("rebalance", key).write.mode("errorifexists").partitionBy(key).parquet(f"{out_dir}/{name}")
         back = spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{out_dir}/{name}")
         parts.append(back.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.col(key).cast("string").alias("partition_value"),
@@ -220,7 +227,8 @@ FROM (SELECT c.*, CASE
     OR (c.edition_year IS NOT NULL AND {ey} IS NULL) THEN 'bad_year'
   WHEN c.format IS NOT NULL AND {fmt} IS NULL THEN 'bad_format'
   WHEN {cond} IS NULL THEN 'bad_condition'
-  WHEN c.album_title IS NOT NULL AND {ay} IS NOT NULL AND NOT EXISTS (
+  WHEN c.album_title IS NOT NULL AND {ay} IS NOT NULL AND c.country IS NOT NULL
+    AND {ey} IS NOT NULL AND {fmt} IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM albums a WHERE a.album_title = c.album_title AND a.album_year = {ay})
     THEN 'unknown_album'
   WHEN c.album_title IS NOT NULL AND {ay} IS NOT NULL AND c.country IS NOT NULL

@@ -30,7 +30,8 @@ def _owner_sets(cat, min_owners: int) -> DataFrame:
     return owners.join(sizes, ALBUM).withColumn("aid", F.xxhash64(*ALBUM))
 
 
-def candidate_pairs(members: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+def candidate_pairs(members: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
+                    rows: int = ROWS_PER_BAND) -> DataFrame:
     """Album pairs agreeing on every minimum of at least one band."""
     n_hash = bands * rows
     sig = members.groupBy("aid", *ALBUM, "n").agg(
@@ -44,7 +45,7 @@ def candidate_pairs(members: DataFrame, bands: int = BANDS, rows: int = ROWS_PER
         (F.col("a_album_title") == F.col("b_album_title"))
         & (F.col("a_album_year") < F.col("b_album_year")))
     # Length filter: Jaccard can reach the threshold only if the sizes are close.
-    close = (F.least("a_n", "b_n") >= F.lit(THRESHOLD) * F.greatest("a_n", "b_n"))
+    close = (F.least("a_n", "b_n") >= F.lit(threshold) * F.greatest("a_n", "b_n"))
     return a.join(b, ["band", "bucket"]).where(before & close).select(
         "a_aid", "a_album_title", "a_album_year", "a_n",
         "b_aid", "b_album_title", "b_album_year", "b_n").distinct()
@@ -54,7 +55,7 @@ def similar_albums_by_owners(cat, threshold: float = THRESHOLD, min_owners: int
     """Pairs of albums (each with at least ``min_owners`` owners) whose owner
     sets have Jaccard similarity of at least ``threshold``."""
     members = _owner_sets(cat, min_owners)
-    cand = candidate_pairs(members)
+    cand = candidate_pairs(members, threshold)
     ma = members.select(F.col("aid").alias("a_aid"), F.col("album_title").alias("a_album_title"),
                         F.col("album_year").alias("a_album_year"), "username")
     mb = members.select(F.col("aid").alias("b_aid"), F.col("album_title").alias("b_album_title"),

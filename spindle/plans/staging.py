@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spindle.schemas import FEED_COLUMNS, FEEDS
 
@@ -18,28 +17,6 @@ def stage(raw: DataFrame, feed: str) -> DataFrame:
     return rows if feed == "copies" else rows.distinct()
 
 
-def stage_counts(cat) -> DataFrame:
-    """Raw and staged row counts per feed, in one pass per feed."""
-    parts = []
-    for feed in FEEDS:
-        raw = cat.raw(feed).select(*FEED_COLUMNS[feed])
-        if feed == "copies":
-            counts = raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
-                F.lit(feed).alias("feed"), "raw_rows", F.col("raw_rows").alias("staged_rows"))
-        else:
-            # Count repeats per distinct row; the partial aggregate runs map-side.
-            grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-            counts = grouped.agg(F.sum("_n").alias("raw_rows"),
-                                 F.count(F.lit(1)).alias("staged_rows")).select(
-                F.lit(feed).alias("feed"), F.col("raw_rows").cast("long"),
-                F.col("staged_rows").cast("long"))
-        parts.append(counts)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # -- reference SQL (DuckDB, over views named after the raw tables) -----------
 def _stage_counts_sql() -> str:
     parts = []

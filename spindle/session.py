@@ -44,7 +44,7 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 # Version of the state layout kept by streams and incremental loads; a change
 # to what they store moves them to fresh folders instead of resuming old state.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def state_dir(spark: SparkSession, kind: str, name: str, root: str) -> str:

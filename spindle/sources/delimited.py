@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.schemas import FEED_COLUMNS
+from spindle.session import new_run_dir
 
 # A quoted part: opening quote, any non-quote or doubled quote, closing quote.
 # Possessive quantifiers keep the first (left-to-right) reading of the quotes.
@@ -78,15 +79,16 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read delimited feed files (one header line each) into the feed's
-    columns, all text.  Malformed lines are dropped here; use
-    ``read_delimited_lines`` with ``parse_lines`` to keep them."""
+    columns, all text, with each file's name and time of delivery.  Lines that
+    don't parse are written, with their file, to a new folder of rejected lines
+    under the output folder."""
     lines = read_delimited_lines(spark, path, feed)
     well_formed, fields = split_line(F.col("line"))
-    n = len(FEED_COLUMNS[feed])
-    good = lines.select(fields.alias("fields"), "file_name").where(
-        well_formed & (F.size("fields") == n))
+    ok = F.coalesce(well_formed & (F.size(fields) == len(FEED_COLUMNS[feed])), F.lit(False))
+    lines.where(~ok).write.parquet(new_run_dir(spark, f"rejected_lines/{feed}"))
+    good = lines.where(ok).withColumn("fields", fields)
     return good.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(FEED_COLUMNS[feed])],
-                       F.col("file_name").alias("src_file"))
+                       F.col("file_name").alias("src_file"), "loaded_at")
 
 
 def read_delimited_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -98,4 +100,5 @@ def read_delimited_lines(spark: SparkSession, path: str, feed: str) -> DataFrame
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).schema("line string").csv(path))
     return df.select(F.coalesce("line", F.lit("")).alias("line"),
-                     F.col("_metadata.file_path").alias("file_name"), F.lit(feed).alias("feed"))
+                     F.col("_metadata.file_path").alias("file_name"), F.lit(feed).alias("feed"),
+                     F.col("_metadata.file_modification_time").alias("loaded_at"))

@@ -4,7 +4,9 @@ Each job reads raw tables with ``readStream``, keeps a stateful aggregate
 (exactly once, resumable from its checkpoint) and answers from the latest
 state.  Only mergeable aggregates are kept in the stream (counts, minimum,
 maximum, one row per distinct key); distinct counts are taken when the state
-is read, so arrival order and restarts never change the result.
+is read, so arrival order and restarts never change the result.  The same
+holds for the check of registered users: state covers all users, so one who
+registers after the rows arrived still counts.
 
 No watermark is used: files are loaded up to a month after their date and
 every row must count whatever its arrival order, so the state keeps one row
@@ -73,11 +75,11 @@ def feed_volume_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def copies_per_user_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per registered user: copy rows, distinct album texts, last load time."""
-    copies = read_stream(spark, root, "raw_copies").join(
-        _registered_names(spark, root), "username", "left_semi")
+    copies = read_stream(spark, root, "raw_copies")
     per_album = copies.groupBy("username", *ALBUM).agg(
         F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last"))
     state = _run(spark, root, "copies_per_user_stream", per_album, ["username", *ALBUM])
+    state = state.join(_registered_names(spark, root), "username", "left_semi")
     return state.groupBy("username").agg(
         F.sum("n").cast("long").alias("n_copies"), F.count(F.lit(1)).alias("n_albums"),
         F.max("last").alias("last_loaded_at"))
@@ -87,17 +89,18 @@ def album_owner_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per owner and album held: copies held and how many other users wish
     for the album (wishes arriving after the copy included)."""
     names = _registered_names(spark, root)
-    copies = read_stream(spark, root, "raw_copies").join(names, "username", "left_semi")
+    copies = read_stream(spark, root, "raw_copies")
     held = copies.groupBy(F.col("username").alias("owner"), "album_title",
                           to_int("album_year").alias("album_year")).agg(
         F.count(F.lit(1)).alias("n_copies"))
     held = _run(spark, root, "album_owner_alerts_copies", held, ["owner", *ALBUM])
-    wishes = read_stream(spark, root, "raw_wishes").join(names, "username", "left_semi")
+    held = held.join(names.withColumnRenamed("username", "owner"), "owner", "left_semi")
+    wishes = read_stream(spark, root, "raw_wishes")
     wished = wishes.groupBy("username", "album_title",
                             to_int("album_year").alias("album_year")).agg(
         F.count(F.lit(1)).alias("_rows"))
     wished = _run(spark, root, "album_owner_alerts_wishes", wished, ["username", *ALBUM])
-    wished = wished.where(F.col("album_title").isNotNull() & F.col("album_year").isNotNull())
+    wished = wished.join(names, "username", "left_semi").where(F.col("album_title").isNotNull() & F.col("album_year").isNotNull())
     wishers = wished.groupBy(*ALBUM).agg(F.count(F.lit(1)).alias("_wishers"))
     mine = wished.select(F.col("username").alias("owner"), *ALBUM, F.lit(1).alias("_self"))
     out = held.join(wishers, ALBUM, "left").join(mine, ["owner", *ALBUM], "left")
@@ -108,10 +111,10 @@ def album_owner_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def wish_arrivals_weekly_stream(spark: SparkSession, root: str) -> DataFrame:
     """New wishes per album text and week of first arrival."""
-    wishes = read_stream(spark, root, "raw_wishes").join(
-        _registered_names(spark, root), "username", "left_semi")
+    wishes = read_stream(spark, root, "raw_wishes")
     first = wishes.groupBy("username", *ALBUM).agg(F.min("loaded_at").alias("first"))
     state = _run(spark, root, "wish_arrivals_weekly", first, ["username", *ALBUM])
+    state = state.join(_registered_names(spark, root), "username", "left_semi")
     return state.groupBy(*ALBUM, week_start(utc_day("first")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_new"))
 

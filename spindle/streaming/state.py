@@ -33,10 +33,10 @@ def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """
     path = table_path(root, table)
     static = spark.read.parquet(path)
-    files = static.inputFiles()
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(static.schema)
     name = path.rstrip("/").rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+    one = static.select("_metadata.file_name").first()
+    if one is not None and one.file_name == name:
         return reader.option("pathGlobFilter", name).parquet(path.rstrip("/").rsplit("/", 1)[0])
     return reader.parquet(path)
 

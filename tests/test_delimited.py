@@ -96,6 +96,20 @@ def test_read_delimited_round_trip(spark, tmp_path):
     rows = sorted(tuple(r)[:4] for r in df.collect())
     assert rows == [("Ana Ruiz Gil", "anaruiz1", "ana@example.com", "p;w"),
                     ("Luis Lu Pérez", "luis2", None, "x")]
+    assert all(r.loaded_at is not None for r in df.collect())
+
+
+def test_lines_that_do_not_parse_are_kept_apart(spark, tmp_path):
+    # Made-up delivered file with one short line.
+    (tmp_path / "tracks").mkdir()
+    (tmp_path / "tracks" / "t.csv").write_text("album;title;duration\n1;Intro;3:10\nshort;line\n")
+    spark.conf.set("spark.spindle.output.dir", str(tmp_path / "out"))
+    try:
+        assert delimited.read_delimited(spark, str(tmp_path / "tracks"), "tracks").count() == 1
+        rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines/tracks/*"))
+        assert [r.line for r in rejected.collect()] == ["short;line"]
+    finally:
+        spark.conf.unset("spark.spindle.output.dir")
 
 
 def test_delivered_files_load_and_publish(spark, tmp_path):

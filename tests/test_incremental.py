@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
 from spindle.plans import incremental
@@ -37,7 +38,8 @@ def test_copies_load_resumes_without_loss(spark, sf):
 def test_wishes_merge_equals_build_after_every_file(spark, sf):
     cat = Catalog.load(spark, os.path.join(data_dir(), sf))
     base = _fresh("wishes")
-    files = incremental.files_in_load_order(cat.raw("wishes"))
+    files = [r.src_file for r in cat.raw("wishes").groupBy("src_file").agg(F.min("loaded_at").alias("t")).orderBy(
+        "t", "src_file").collect()]
     for i in range(1, len(files) + 1):
         merged = incremental.merge_wishes_incrementally(cat, base, stop_after=1)
         sub = Catalog(spark, {**{f: cat.raw(f) for f in ("users", "copies")},

@@ -4,18 +4,20 @@ windows over a whole table."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from conftest import data_dir
 from spindle import jobs
+from spindle.schemas import FEED_COLUMNS
 
 # Jobs whose plan can be built without running them (no writes or checkpoints).
 LAZY = ["albums_with_many_tracks", "user_copies_by_format", "longest_albums", "user_wishlist",
         "editions_by_release_year", "bands_in_genre", "duration_of_early_editions",
         "trade_matches", "collection_stats", "bands_with_many_editions", "top_collectors",
         "audit_foreign_keys", "audit_domain_casts", "audit_primary_keys", "audit_urls",
-        "catalog_publish_gate", "trade_matches_all_pairs", "mutual_trade_pairs",
+        "trade_matches_all_pairs", "mutual_trade_pairs",
         "wish_availability", "album_supply_demand", "album_catalog_summary", "genre_popularity",
         "band_collection_reach", "format_share_by_decade", "longest_albums_per_genre",
         "top_collectors_by_format", "genre_cooccurrence", "editions_count_rollup",
@@ -37,4 +39,5 @@ def test_scans_prune_columns(spark):
     df = jobs.bands_in_genre(spark, os.path.join(data_dir(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "email" not in plan and "password" not in plan
-    assert "ReadSchema: struct<album_title:string,album_year:string,band_name:string,genres:string>" in plan or "genres" in plan
+    read = {c.split(":")[0] for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan) for c in s.split(",")}
+    assert read <= set(FEED_COLUMNS["albums"]), read

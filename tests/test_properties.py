@@ -24,12 +24,15 @@ small_text = st.sampled_from(["a", "b", "c", None])
        parts=st.integers(1, 5))
 def test_number_rows_is_dense_and_keeps_rows(spark, rows, parts):
     df = spark.createDataFrame(rows, "k string, v int").repartition(parts)
-    out = number_rows(df, [F.col("k").asc_nulls_last(), F.col("v")], "id").collect()
+    out = number_rows(df, "id").collect()
     assert sorted(r.id for r in out) == list(range(1, len(rows) + 1))
     assert Counter((r.k, r.v) for r in out) == Counter(rows)
-    ordered = sorted(out, key=lambda r: r.id)
-    keys = [((r.k is None), r.k or "", r.v) for r in ordered]
-    assert keys == sorted(keys)
+
+
+def test_number_rows_shuffles_no_rows(spark):
+    numbered = number_rows(spark.range(1000, numPartitions=4), "n")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(id" not in plan and "hashpartitioning(id" not in plan
 
 
 @SETTINGS
@@ -100,12 +103,12 @@ def test_collection_stats_independent_of_partitioning(spark, parts):
                      max_size=40),
        right=st.lists(st.tuples(st.sampled_from(["hot", "cold", "none", None]), st.integers(0, 3)),
                       max_size=12),
-       hot_rows=st.integers(0, 6))
-def test_salted_join_equals_plain_join(spark, left, right, hot_rows):
-    from spindle.operators.relational import salted_join
+       pairs=st.integers(1, 30))
+def test_product_join_equals_plain_join(spark, left, right, pairs):
+    from spindle.operators.relational import product_join
     big = spark.createDataFrame(left, "k string, a int")
     small = spark.createDataFrame(right, "k string, b int")
-    got = Counter(tuple(r) for r in salted_join(big, small, ["k"], hot_rows, salts=4)
+    got = Counter(tuple(r) for r in product_join(big, small, ["k"], pairs)
                   .select("k", "a", "b").collect())
     expected = Counter((k, a, b) for k, a in left for k2, b in right if k is not None and k == k2)
     assert got == expected

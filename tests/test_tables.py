@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -9,8 +10,6 @@ import pytest
 from conftest import make_raw, rows_of
 from spindle.plans import analytics, publish, reports
 from spindle.plans.curated import Catalog
-from spindle.schemas import FEED_COLUMNS
-from spindle.schemas import FEEDS as FEED_NAMES
 
 
 def _catalog(spark, **feeds):
@@ -131,6 +130,51 @@ def test_quarantine_reasons_in_order(spark):
                                   "unknown_album", "unknown_edition"])
 
 
+def test_album_with_many_owners_and_one_wisher(spark):
+    users = [(f"N {i}", f"u{i}", f"u{i}@example.com", "pw") for i in range(40)]
+    copies = [(f"u{i}", "Blue", "1992", "1992", "US", "CD", "M") for i in range(40)]
+    cat = _catalog(spark, users=users, albums=ALBUMS, copies=copies, wishes=[("u0", "Blue", "1992")])
+    got = rows_of(analytics.trade_pairs(cat, pairs_per_task=5))
+    assert got == sorted((f"u{i}", "u0", 1, 1) for i in range(1, 40))
+
+
+def test_quarantine_skips_catalogue_checks_for_rows_with_a_missing_part(spark):
+    copies = [("ana1", "Nope", "1992", "1992", None, "CD", "M"), ("ana1", None, "1992", "1992", "US", "CD", "M"),
+              ("ana1", "Nope", "1992", "1992", "US", None, "M"), ("ana1", "Nope", "1992", "1992", None, "CD", "Mint")]
+    cat = _catalog(spark, users=USERS, albums=ALBUMS, editions=EDITIONS, copies=copies)
+    assert [r.reason for r in publish.quarantine_copies(cat).collect()] == ["bad_condition"]
+
+
+def test_extreme_years_do_not_stop_a_report(spark):
+    copies = [("ana1", "Far", "2147483647", "-2147483648", "US", "CD", "M"), ("ana1", "Blue", "1992", "1990", "US", "CD", "M")]
+    albums = ALBUMS + [(4, "Far", "2147483647", 11, "Other", None, None, None)]
+    cat = _catalog(spark, users=USERS, albums=albums, editions=EDITIONS + [(4, "-2147483648", "US", "CD")], copies=copies)
+    assert sorted(rows_of(analytics.edition_before_album(cat).select("album_title", "gap"))) == [("Blue", 2), ("Far", None)]
+    shares = {r.decade: r.share for r in analytics.format_share_by_decade(cat).collect()}
+    assert shares[None] == 1.0 and shares[1990] == 0.5
+
+
+def test_top_wished_albums_keep_keys_without_a_year(spark):
+    from spindle.plans.estimates import approx_top_wished_albums
+    wishes = [("ana1", "Blue", "1992"), ("luis2", "Blue", "1992"), ("eva3", "Odd", "19x2")]
+    cat = _catalog(spark, users=USERS, albums=ALBUMS, wishes=wishes)
+    assert [tuple(r) for r in approx_top_wished_albums(cat).collect()] == [("Blue", 1992, 2), ("Odd", None, 1)]
+
+
+def test_export_splits_a_dominant_format(spark, tmp_path):
+    copies = [("ana1", hashlib.sha256(b"%d" % i).hexdigest(), "1992", "1992", "US", "Vinyl" if i % 10 else "CD", "M") for i in range(20_000)]
+    cat = _catalog(spark, users=USERS, albums=ALBUMS, editions=EDITIONS, copies=copies)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        publish.export_partitioned(cat, str(tmp_path / "export"))
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "export/copies/format=Vinyl").glob("*.parquet"))) > 1
+    back = spark.read.schema(cat.copies.schema).parquet(str(tmp_path / "export/copies"))
+    assert rows_of(back.select("album_title", "format")) == rows_of(cat.copies_typed.select("album_title", "format"))
+
+
 def test_partitioned_export_round_trip(spark, tmp_path):
     copies = [("ana1", "Blue", "1992", "1992", "US", f, "M") for f in ("CD", "CD", "LP", "Vinyl")]
     cat = _catalog(spark, users=USERS, albums=ALBUMS, editions=EDITIONS, copies=copies)
@@ -139,29 +183,17 @@ def test_partitioned_export_round_trip(spark, tmp_path):
               for r in publish.export_partitioned(cat, out).collect()}
     assert counts[("copies", "CD")] == 2 and counts[("copies", None)] == 1
     back = spark.read.schema(cat.copies.schema).parquet(f"{out}/copies")
-    assert rows_of(back.select(*cat.copies.columns)) == rows_of(cat.copies)
+    assert rows_of(back.select(*cat.copies_typed.columns)) == rows_of(cat.copies_typed)
+    assert sorted(r.copy_id for r in back.collect()) == [1, 2, 3, 4]
     assert publish.latest_published_run(spark, str(tmp_path)) is None
     assert spark.read.json(f"{out}/_manifest").count() == len(counts)
 
 
-def test_staged_counts_law(spark):
-    from spindle.plans.staging import stage_counts
-    cat = Catalog.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    rows = stage_counts(cat).collect()
-    assert sorted(r.feed for r in rows) == sorted(FEED_NAMES)
-    for r in rows:
-        assert r.staged_rows <= r.raw_rows
-        if r.feed == "copies":
-            assert r.staged_rows == r.raw_rows
-        else:
-            assert r.staged_rows == cat.raw(r.feed).select(*FEED_COLUMNS[r.feed]).distinct().count()
-
-
-def test_salted_trade_pairs_equal_plain_join(spark):
+def test_split_trade_pairs_equal_plain_join(spark):
     cat = Catalog.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    plain = analytics.trade_pairs(cat, hot_rows=10 ** 12)
-    salted = analytics.trade_pairs(cat, hot_rows=2)
-    assert rows_of(salted) == rows_of(plain)
+    plain = analytics.trade_pairs(cat, pairs_per_task=10 ** 12)
+    split = analytics.trade_pairs(cat, pairs_per_task=2)
+    assert rows_of(split) == rows_of(plain)
 
 
 def test_title_variants_match_python_folding(spark):
