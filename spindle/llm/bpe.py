@@ -152,8 +152,9 @@ class MergeTable:
 class TextEncoder:
     """Encodes texts word by word, each distinct word once while it is kept."""
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], special: dict[bytes, int]):
-        self.encode_words, self.special, self.known = encode_words, special, {}
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], special: dict[bytes, int],
+                 kept_words: int = KEPT_WORDS):
+        self.encode_words, self.special, self.kept_words, self.known = encode_words, special, kept_words, {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -163,7 +164,7 @@ class TextEncoder:
         found = list(map(self.known.get, words))
         if None in found:
             new = list({w for w, ids in zip(words, found) if ids is None})
-            if len(self.known) + len(new) > KEPT_WORDS:
+            if len(self.known) + len(new) > self.kept_words:
                 self.known.clear()
                 new = list(set(words))
             self.known.update(zip(new, self.encode_words(new)))

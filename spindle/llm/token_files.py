@@ -30,6 +30,8 @@ from spindle.llm.bpe import TextEncoder, read_spec
 
 SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
+#: Distinct words whose ids a Python worker keeps; the library is slow on new ones.
+KEPT_WORDS = 600_000
 #: Compressed bytes read at once when documents lie side by side.
 READ_BYTES = 4 << 20
 
@@ -46,7 +48,7 @@ def library_encoder(spec: str) -> TextEncoder:
         return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
     special = {t.content.encode(): i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return TextEncoder(words, special)
+    return TextEncoder(words, special, KEPT_WORDS)
 
 
 def checksum(plain: bytes) -> int:
