@@ -162,7 +162,7 @@ def test_top_wished_albums_keep_keys_without_a_year(spark):
 
 
 def test_export_splits_a_dominant_format(spark, tmp_path):
-    copies = [("ana1", hashlib.sha256(b"%d" % i).hexdigest(), "1992", "1992", "US", "Vinyl" if i % 10 else "CD", "M") for i in range(20_000)]
+    copies = [(USERS[i % 3][1], hashlib.sha256(b"%d" % i).hexdigest(), "1992", "1992", "US", "Vinyl" if i % 10 else "CD", "M") for i in range(20_000)]
     cat = _catalog(spark, users=USERS, albums=ALBUMS, editions=EDITIONS, copies=copies)
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "64k")
