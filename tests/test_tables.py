@@ -164,12 +164,14 @@ def test_top_wished_albums_keep_keys_without_a_year(spark):
 def test_export_splits_a_dominant_format(spark, tmp_path):
     copies = [(USERS[i % 3][1], hashlib.sha256(b"%d" % i).hexdigest(), "1992", "1992", "US", "Vinyl" if i % 10 else "CD", "M") for i in range(20_000)]
     cat = _catalog(spark, users=USERS, albums=ALBUMS, editions=EDITIONS, copies=copies)
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(size, "64k")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for name in sizes:
+        spark.conf.set(name, "64k")
     try:
         publish.export_partitioned(cat, str(tmp_path / "export"))
     finally:
-        spark.conf.unset(size)
+        for name in sizes:
+            spark.conf.unset(name)
     assert len(list((tmp_path / "export/copies/format=Vinyl").glob("*.parquet"))) > 1
     back = spark.read.schema(cat.copies.schema).parquet(str(tmp_path / "export/copies"))
     assert rows_of(back.select("album_title", "format")) == rows_of(cat.copies_typed.select("album_title", "format"))
