@@ -162,13 +162,14 @@ class TextEncoder:
             return [self._with_special(t) for t in texts]
         words, ends = split_words(texts)
         found = list(map(self.known.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            new = list({words[i] for i in missing})
             if len(self.known) + len(new) > self.kept_words:
                 self.known.clear()
-                new = list(set(words))
             self.known.update(zip(new, self.encode_words(new)))
-            found = list(map(self.known.__getitem__, words))
+            for i in missing:
+                found[i] = self.known[words[i]]
         ends = ends.tolist()
         return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 

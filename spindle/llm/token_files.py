@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spindle.llm.batches import limit_batches, slices
-from spindle.llm.bpe import TextEncoder, read_spec
+from spindle.llm.bpe import TextEncoder, byte_signs, read_spec
 
 SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
@@ -38,14 +38,17 @@ READ_BYTES = 4 << 20
 
 @lru_cache(maxsize=2)
 def library_encoder(spec: str) -> TextEncoder:
-    """Encodes with the tokenizers library, each distinct word once while kept."""
+    """Encodes with the tokenizers library, each distinct word once while kept.
+
+    Texts are split into words already, so words go straight to the library's
+    byte-pair model; its own splitting would take as long again.
+    """
     tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    model, signs = tokenizer.model, byte_signs()
 
     def words(new: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
+        found = (model.tokenize(w.decode("latin-1").translate(signs)) for w in new)
+        return [struct.pack(f"<{len(x)}I", *[token.id for token in x]) for x in found]
 
     special = {t.content.encode(): i for i, t in tokenizer.get_added_tokens_decoder().items()}
     return TextEncoder(words, special, KEPT_WORDS)
