@@ -96,7 +96,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     held_out = language.fold(F.col("doc_id"), 5) == 0
     labels = table(spark, root, "labels").select("doc_id", "toxic").where(~held_out)
-    lexicon = toxicity.train(docs.join(labels, "doc_id"))
+    lexicon = toxicity.train(docs, labels)
     return toxicity.score(docs, lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.batches import map_texts
+from spindle.llm.batches import map_texts, stored
 
 #: Cyrillic and Greek letters with the Latin letter that each looks like.
 LOOK_ALIKES = {
@@ -125,20 +125,27 @@ def fit_score(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           per_label: int = 4000) -> Lexicon:
-    """Learn a lexicon from about ``per_label`` rows of each label (0 and 1),
-    chosen by a hash of the id.  Rows without text or label are not used.
-    Without both labels the lexicon is empty and all scores are low."""
-    rows = labelled.where(labelled[text_col].isNotNull() & labelled[label_col].isin(0, 1)).select(
-        F.struct(labelled[id_col].alias("id"), labelled[label_col].alias("label")).alias("key"), labelled[text_col].alias("text"))
-    sizes = {r[0]: r[1] for r in rows.groupBy("key.label").count().collect()}
+    """Learn a lexicon from texts of ``df`` that ``labels`` (id, label) marks 1 or 0.
+
+    About ``per_label`` ids of each label are chosen by a hash, from the labels
+    alone, so only their texts leave the scan; ids should be unique in ``df``.
+    Rows without text or label are not used.  Without both labels the lexicon
+    is empty and all scores are low.
+    """
+    known = labels.where(labels[label_col].isin(0, 1)).select(labels[id_col].alias("id"), labels[label_col].alias("label"))
+    sizes = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return Lexicon(())
-    share = F.pmod(F.xxhash64("key.id"), F.lit(1_000_000)) / 1e6
-    rows = rows.where(share < F.when(F.col("key.label") == 1, per_label / sizes[1]).otherwise(per_label / sizes[0]))
+    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
+    chosen = known.where(share < F.when(F.col("label") == 1, per_label / sizes[1]).otherwise(per_label / sizes[0])).distinct()
+    texts = df.where(df[text_col].isNotNull()).select(df[id_col].alias("id"), df[text_col].alias("text"))
+    rows = stored(texts.join(F.broadcast(chosen), "id").select(F.struct("id", "label").alias("key"), "text"), "toxicity-sample")
     used = {r[0]: r[1] for r in rows.groupBy("key.label").count().collect()}
-    toxic, clean = used.get(1, 0), used.get(0, 0)
+    if len(used) < 2:
+        return Lexicon(())
+    toxic, clean = used[1], used[0]
     entries = map_texts(rows, "key", "text", _beginnings, "entries array<string>").select(
         "key.label", F.explode("entries").alias("entry"))
     counts = entries.groupBy("entry").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))

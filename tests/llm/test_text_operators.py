@@ -295,7 +295,8 @@ def test_language_of_odd_rows(spark):
 def test_toxicity_sees_through_disguise(spark):
     """Made-up rows: every toxic one calls someone a 'blockhead'."""
     rows = [(i, prose(i, 40) + (" you blockhead" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(120)]
-    lexicon = toxicity.train(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    lexicon = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
     lexicon = toxicity.Lexicon(lexicon.weights, ("blockhead nail",), lexicon.slope, lexicon.offset)
     texts = ["What a BL0CKHEAD", "blоckheаd!", "b​lockhead", "use a blockhead nail", "a red stone", "", None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
@@ -304,8 +305,11 @@ def test_toxicity_sees_through_disguise(spark):
 
 
 def test_toxicity_without_labels_scores_low(spark):
-    lexicon = toxicity.train(spark.createDataFrame([(1, "a", None)], "doc_id int, text string, toxic int"))
-    assert toxicity.score(spark.createDataFrame([(1, "any")], "doc_id int, text string"), lexicon).first().score < 0.5
+    """No label at all, and labels of which one is of a missing text."""
+    df = spark.createDataFrame([(1, "any"), (2, None)], "doc_id int, text string")
+    for labels in ([(1, None)], [(1, 0), (2, 1)]):
+        lexicon = toxicity.train(df, spark.createDataFrame(labels, "doc_id int, toxic int"))
+        assert toxicity.score(df, lexicon).first().score < 0.5
 
 
 def test_vocabulary_signs_cover_all_bytes(tokenizer_file):
