@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spindle.session import new_run_dir
 
@@ -47,15 +48,15 @@ def map_texts(df: DataFrame, id_col: str, text_col: str,
     """
     limit_batches(df.sparkSession)
     rows = df.select(df[id_col].alias("id"), F.coalesce(df[text_col].cast("string"), F.lit("")).alias("text"))
-    out = rows.select("id").schema.simpleString()[7:-1] + ", " + schema
+    out = StructType([rows.schema["id"], *StructType.fromDDL(schema)])
+    names = out.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part["text"].cast(pa.binary()).to_pylist()
                 columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(texts)]
-                names = [c.split()[0] for c in schema.split(", ")]
-                yield pa.RecordBatch.from_arrays([part["id"], *columns], names=["id", *names])
+                yield pa.RecordBatch.from_arrays([part["id"], *columns], names=names)
 
     return rows.mapInArrow(run, out).withColumnRenamed("id", id_col)
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spindle.llm.batches import map_texts, stored
 from spindle.llm.shingles import BANDS, HASHES, band_keys, mixed, shingle_sets, signature
@@ -147,8 +148,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("id", "shingles", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                          (F.col("own") > F.col("other")).alias("second"))
-    kind = df.schema[id_col].dataType.simpleString()
-    links = dealt.groupBy("family", "i", "j").applyInArrow(_compare(percent, miss), f"a {kind}, b {kind}")
+    kind = dealt.schema["id"].dataType
+    links = dealt.groupBy("family", "i", "j").applyInArrow(_compare(percent, miss), StructType().add("a", kind).add("b", kind))
     ends = stored(links, "near-dedup-links").select(F.explode(F.array("a", "b")).alias("class_id"), F.struct("a", "b").alias("link"))
     found = connected_components(ends, "class_id", "link")
     members = classes.join(found, "class_id", "left").select(

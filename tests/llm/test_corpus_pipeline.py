@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 WORDS = "the stone river under a bright window holds silver music and every letter from that winter garden".split()
@@ -30,6 +32,22 @@ def test_stages_drop_what_they_name_and_keep_the_rest(spark, tmp_path):
     assert found[5].lang == "en"
 
 
+def test_missing_and_repeated_ids_lose_and_add_nothing(spark, tmp_path):
+    """Made-up rows: one given twice, one id with two texts of which one is a copy, and rows without an id."""
+    near = prose(7, 200)
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (2, prose(1, 60)), (None, prose(3, 60)), (None, prose(4, 60)),
+            (None, prose(4, 60)), (3, near), (3, near + " more"), (None, near + " again")]
+    docs = spark.createDataFrame([(i, t, None, None, "x", "y") for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, id string, `odd name` string")
+    docs = docs.withColumn("lang", F.lit("en"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "id", "odd name"]
+    found = sorted(((r.doc_id or 0, r.text[:200]) for r in docs.collect()))
+    assert len(found) == 5
+    assert {t for _, t in found} == {t[:200] for _, t in rows}
+
+
 def test_whole_folder(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     kept = corpus_pipeline.run(spark, sf_small)
