@@ -19,7 +19,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.batches import map_texts, stored
@@ -42,6 +42,10 @@ NEEDS_FOLDING = re.compile("[" + "".join(map(chr, FOLDED)) + "]")
 DIGIT_LETTER = re.compile(r"[013457@$!](?=[013457@$!]{0,3}[a-z])")
 WORD = re.compile(r"[^\W\d_]+")
 ENTRY_LETTERS = range(4, 10)
+#: Toxic texts that must hold an entry, however many there are.
+LEAST_TEXTS = 3
+#: Chance at which a harmless beginning may look as toxic as an entry.
+CHANCE = 1e-5
 
 
 def fold(text: str) -> str:
@@ -96,11 +100,23 @@ def _beginnings(texts: list[bytes]) -> list[pa.Array]:
     return [pa.array(found, pa.list_(pa.string()))]
 
 
+def beyond_chance(t: Column, c: Column, toxic: int, clean: int) -> Column:
+    """Whether ``t`` toxic and ``c`` other texts with a beginning are enough to
+    tell it from one that is as common in both.
+
+    Chernoff's bound on the binomial tail.  The texts needed don't grow with
+    the sample, so words of a small language or source are learned too.
+    """
+    share = toxic / (toxic + clean)
+    surprise = t * F.log(t / ((t + c) * share)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - share)))).otherwise(0.0)
+    return (t >= LEAST_TEXTS) & (t > (t + c) * share) & (surprise >= -math.log(CHANCE))
+
+
 def choose_entries(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Entries from (beginning, toxic texts, other texts with it): in a fiftieth
-    of the toxic texts or more and twenty times as common there.  Of
-    beginnings that nearly always go on in the same way the longest is taken;
-    else a longer one is left out when a shorter one does as well."""
+    """Entries from (beginning, toxic texts, other texts with it): those twenty
+    times as common in toxic texts.  Of beginnings that nearly always go on in
+    the same way the longest is taken; else a longer one is left out when a
+    shorter one does as well."""
     rows = {r[0]: (r[1], r[2]) for r in counts}
     goes_on = {e[:-1] for e, (t, _) in rows.items() if t >= 0.9 * rows.get(e[:-1], (math.inf,))[0]}
     chosen: dict[str, float] = {}
@@ -108,8 +124,7 @@ def choose_entries(counts: Iterable[tuple[str, int, int]], toxic: int, clean: in
         if entry in goes_on:
             continue
         weight = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
-        if t >= max(3, toxic / 50) and weight >= 3 and not any(
-                chosen.get(entry[:n], 0) >= weight - 1 for n in range(1, len(entry))):
+        if weight >= 3 and not any(chosen.get(entry[:n], 0) >= weight - 1 for n in range(1, len(entry))):
             chosen[entry] = round(weight, 3)
     return chosen
 
@@ -126,7 +141,7 @@ def fit_score(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          per_label: int = 4000) -> Lexicon:
+          per_label: int = 20_000) -> Lexicon:
     """Learn a lexicon from texts of ``df`` that ``labels`` (id, label) marks 1 or 0.
 
     About ``per_label`` ids of each label are chosen by a hash, from the labels
@@ -149,7 +164,7 @@ def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     entries = map_texts(rows, "key", "text", _beginnings, "entries array<string>").select(
         "key.label", F.explode("entries").alias("entry"))
     counts = entries.groupBy("entry").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
-    counts = counts.where((F.col("t") >= max(3, toxic / 50)) & (F.col("t") * (clean + 1) > 10 * F.col("c") * (toxic + 1)))
+    counts = counts.where(beyond_chance(F.col("t"), F.col("c"), toxic, clean) & (F.col("t") * (clean + 1) > 10 * F.col("c") * (toxic + 1)))
     lexicon = Lexicon(tuple(choose_entries(counts.collect(), toxic, clean).items()))
     seen = map_texts(rows, "key", "text", lambda texts: [pa.array([density(lexicon, t) for t in texts])],
                      "density double").select("density", "key.label").toPandas()

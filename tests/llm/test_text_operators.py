@@ -304,6 +304,16 @@ def test_toxicity_sees_through_disguise(spark):
     assert [found[i].score >= 0.5 for i in range(7)] == [True, True, True, False, False, False, False]
 
 
+def test_toxicity_learns_words_of_a_small_group(spark):
+    """Made-up rows: of 1000 toxic texts 15 are in another language and share only their own insult."""
+    rows = [(i, prose(i, 12) + (" zoquete" if i < 15 else " you blockhead" if i < 1000 else ""), int(i < 1000)) for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    lexicon = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
+    df = spark.createDataFrame([(1, "river zoquete stone"), (2, "river stone")], "doc_id int, text string")
+    found = by_id(toxicity.score(df, lexicon))
+    assert found[1].score >= 0.5 > found[2].score
+
+
 def test_toxicity_without_labels_scores_low(spark):
     """No label at all, and labels of which one is of a missing text."""
     df = spark.createDataFrame([(1, "any"), (2, None)], "doc_id int, text string")
