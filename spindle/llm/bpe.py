@@ -10,6 +10,7 @@ pair keys, and merges it everywhere in that word.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -154,12 +155,21 @@ class TextEncoder:
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], special: dict[bytes, int],
                  kept_words: int = KEPT_WORDS):
-        self.encode_words, self.special, self.kept_words, self.known = encode_words, special, kept_words, {}
+        self.encode_words, self.kept_words, self.known = encode_words, kept_words, {}
+        self.special = {s: np.array([i], "<u4").tobytes() for s, i in special.items()}
+        # The leftmost special token counts, and of those that start there the longest.
+        self.special_token = re.compile(b"(" + b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) + b")")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if any(s in t for s in self.special for t in texts):
-            return [self._with_special(t) for t in texts]
+        if not any(s in t for s in self.special for t in texts):
+            return self._encode_plain(texts)
+        cut = [self.special_token.split(t) for t in texts]  # plain pieces, with a special token between any two
+        plain = iter(self._encode_plain([piece for pieces in cut for piece in pieces[::2]]))
+        return [b"".join(self.special[piece] if i % 2 else next(plain) for i, piece in enumerate(pieces)) for pieces in cut]
+
+    def _encode_plain(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of texts without special tokens."""
         words, ends = split_words(texts)
         found = list(map(self.known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
@@ -173,20 +183,6 @@ class TextEncoder:
         ends = ends.tolist()
         return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
-    def _with_special(self, text: bytes) -> bytes:
-        """Special tokens in a text are found first, the leftmost and then longest."""
-        at, token = min(((p, -len(s)), s) for s in [*self.special, b""]
-                        if (p := text.find(s) if s else len(text)) >= 0)
-        if not token:
-            return self.encode([text])[0] if text else b""
-        head = self.encode([text[:at[0]]])[0]
-        out = [head]
-        rest = text[at[0]:]
-        while rest.startswith(token):
-            out.append(np.array([self.special[token]], "<u4").tobytes())
-            rest = rest[len(token):]
-        return b"".join(out) + (self.encode([rest])[0] if rest else b"")
-
 
 @lru_cache(maxsize=2)
 def merge_table(spec: str) -> MergeTable:

@@ -58,6 +58,17 @@ def test_split_and_merge_follow_the_library(tokenizer_file):
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == wanted
 
 
+def test_text_joined_from_thousands_of_documents(tokenizer_file):
+    """A made-up text with special tokens between documents, some of them empty."""
+    spec = bpe.read_spec(tokenizer_file)
+    text = "<|endoftext|>".join(prose(i, i % 4) for i in range(5000))
+    wanted = Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+    for encoder in (bpe.text_encoder(spec), token_files.library_encoder(spec)):
+        found = encoder.encode([b"red stone", text.encode(), b""])
+        assert np.frombuffer(found[1], "<u4").tolist() == wanted
+        assert len(found[0]) > 0 and found[2] == b""
+
+
 def test_encode_and_decode_round_trip(spark, tokenizer_file):
     texts = odd_texts()
     df = documents(spark, texts)
