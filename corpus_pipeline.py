@@ -16,9 +16,10 @@ from spindle.llm.batches import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without text in any language; name the language where it was missing."""
+    """Drop documents without a letter; name the language where it was missing
+    (``und`` if no document names one to learn from)."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = language.identify(rows, language.train(docs), "row").where(F.col("lang_pred") != language.UNDETERMINED)
+    found = language.identify(rows, language.train(docs), "row").where("has_letters")
     return found.select(*(
         F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 

@@ -75,10 +75,11 @@ class LanguageModel:
     between: list[Machine]
     within: dict[str, list[Machine]]
 
-    def predict(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
-        """Language and confidence of each text."""
+    def predict(self, texts: list[bytes]) -> tuple[list[str], list[float], list[bool]]:
+        """Language and confidence of each text, and whether it has a letter."""
+        letters = [bool(LETTER.search(t.decode("utf-8", "replace"))) for t in texts]
         if not self.families:
-            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts), letters
         bins, starts = trigram_bins(texts)
         sizes = np.array([len(t) + 1 for t in texts])
 
@@ -101,10 +102,9 @@ class LanguageModel:
                 lang[own] = np.array(self.families[name], object)[best[own]]
                 margin[own] = np.minimum(margin[own], inner[own])
         sure = 1 / (1 + np.exp(-3 * np.clip(margin, -9, 9)))
-        for i, t in enumerate(texts):
-            if not LETTER.search(t.decode("utf-8", "replace")):
-                lang[i], sure[i] = UNDETERMINED, 0.0
-        return lang.tolist(), sure.tolist()
+        without = ~np.array(letters, bool)
+        lang[without], sure[without] = UNDETERMINED, 0.0
+        return lang.tolist(), sure.tolist(), letters
 
 
 SCALE = 30.0
@@ -153,10 +153,11 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 
 def identify(df: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predicted language (``lang_pred``) and confidence (``score``, 0 to 1) of
-    every whole text.  A null text, or one without a letter, is ``und`` with 0."""
+    """Predicted language (``lang_pred``), confidence (``score``, 0 to 1) and
+    ``has_letters`` of every whole text.  A null text, or one without a letter,
+    is ``und`` with 0; so is every text if the model knows no language."""
     return map_texts(df, id_col, text_col, lambda texts: [pa.array(c) for c in model.predict(texts)],
-                     "lang_pred string, score double")
+                     "lang_pred string, score double, has_letters boolean")
 
 
 def fold(id_col: Column, folds: int) -> Column:

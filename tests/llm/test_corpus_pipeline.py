@@ -48,6 +48,13 @@ def test_missing_and_repeated_ids_lose_and_add_nothing(spark, tmp_path):
     assert {t for _, t in found} == {t[:200] for _, t in rows}
 
 
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, prose(1, 30), None), (2, "12 !!", None), (3, None, None), (4, "é", None)],
+                                 "doc_id bigint, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, "und"), (4, "und")]
+
+
 def test_whole_folder(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     kept = corpus_pipeline.run(spark, sf_small)
