@@ -53,22 +53,27 @@ def find_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     stays), ``group_size``, ``kept`` and ``text_sha256`` of the text without
     white space.  A null text counts as empty, so all empty texts are one
     group.  If an id repeats with the same text, its rows count singly and all
-    of them are kept or none.  Other columns are ignored.
+    of them are kept or none.  Rows without an id come after equally long ones
+    with an id, and one of them at most is kept.  Other columns are ignored.
     """
     rows = stored(df.select(
         df[id_col].alias("id"), F.coalesce(F.length(df[text_col].cast("string")), F.lit(0)).alias("n_chars"),
         F.sha2(without_white_space(df[text_col]), 256).alias("text_sha256")), "exact-dedup")
     size = min(MOST_SLOTS, max(1 << 15, 1 << (SLOTS_PER_ROW * rows.count()).bit_length()))
     parts = F.broadcast(repeated_slots(rows, "text_sha256", size))
-    tested = rows.select("*", *(s.alias(f"slot{i}") for i, s in enumerate(_slots("text_sha256", size))))
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    tested = rows.select("*", F.when(F.col("id").isNull(), place).alias("place"), *(s.alias(f"slot{i}") for i, s in enumerate(_slots("text_sha256", size))))
     for i in range(2):
         part = parts.select(F.col("bucket").alias(f"bucket{i}"), F.col("bits").alias(f"bits{i}"))
         tested = tested.join(part, F.bitmap_bucket_number(f"slot{i}") == F.col(f"bucket{i}"), "left")
-    tested = tested.select(*rows.columns, (_marked("slot0", "bits0") & _marked("slot1", "bits1")).alias("suspect"))
+    tested = tested.select(*rows.columns, "place", (_marked("slot0", "bits0") & _marked("slot1", "bits1")).alias("suspect"))
     suspects = tested.where("suspect").drop("suspect")
     groups = suspects.groupBy("text_sha256").agg(
-        F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("id"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
-    compared = suspects.join(groups, "text_sha256").select("id", F.col("best.id").alias("keep_id"), "group_size", "text_sha256")
-    alone = tested.where("not suspect").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
-    return alone.unionByName(compared).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), "id", "place")).alias("best"),
+        F.count(F.lit(1)).alias("group_size"))
+    kept = F.col("id").eqNullSafe(F.col("best.id")) & F.col("place").eqNullSafe(F.col("best.place"))
+    compared = suspects.join(groups, "text_sha256").select(
+        "id", F.col("best.id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256")
+    alone = tested.where("not suspect").select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
+    return alone.unionByName(compared).withColumnRenamed("id", id_col)

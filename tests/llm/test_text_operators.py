@@ -141,6 +141,17 @@ def test_exact_copies(spark):
     assert exact_dedup.find_copies(documents(spark, [])).count() == 0
 
 
+def test_exact_copies_without_ids(spark):
+    rows = [(None, "red stone"), (None, "blue"), (None, "blue"), (7, "green"), (None, "green"), (8, "river"), (8, "river")]
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept: dict[str, list[int | None]] = {}
+    for r in found:
+        kept.setdefault(r.text_sha256, []).extend([r.doc_id] if r.kept else [])
+    named = {t: kept[hashlib.sha256(t.replace(" ", "").encode()).hexdigest()] for _, t in rows}
+    assert named == {"red stone": [None], "blue": [None], "green": [7], "river": [8, 8]}
+    assert len(found) == len(rows) and all(r.kept is not None for r in found)
+
+
 def test_saturated_filter_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "MOST_SLOTS", 1 << 3)
     texts = [prose(i % 40, 20) for i in range(60)]
