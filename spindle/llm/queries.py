@@ -12,16 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import bpe, contamination, exact_dedup, language, near_dedup, repeated_passages, shards, token_files, token_totals, toxicity
+from spindle.llm import (bpe, contamination, exact_dedup, filter_audit, language, near_dedup, packing, repeated_passages, shards,
+                         token_files, token_totals, toxicity, vector_codes)
 from spindle.llm.batches import stored
 from spindle.session import new_run_dir
 
-TOKENIZER = "byte_bpe_50k"
+TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k", "word_bpe_49k"
 
 
-def tokenizer_file() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], f"{TOKENIZER}.json")
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names, the byte-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +105,23 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share 85 hundredths of their 5-word shingles."""
     return near_dedup.near_duplicates(table(spark, root, "documents"), percent=85)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 2048 tokens, with their place and CRC-32."""
+    pieces = packing.pack_documents(table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes per source, at every step of every order of them."""
+    return filter_audit.order_effects(filter_audit.failure_counts(table(spark, root, "documents"), table(spark, root, "labels")))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-part code of each usable embedding, its error, and its label's total error."""
+    codes, books = vector_codes.compress(table(spark, root, "embeddings"))
+    digits = F.lower(F.hex("code"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
