@@ -13,6 +13,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindle.llm.batches import stored
+
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 #: ASCII white space, by which words are separated.
@@ -36,10 +38,12 @@ def text_failures(text: Column) -> Column:
 def repeated_later(texts: DataFrame) -> DataFrame:
     """Rows of ``texts`` (id, text, hash) for which an identical text has a smaller id.
 
-    Only texts whose hash repeats are compared.  Of each, the smallest id alone
-    can decide, so a group of copies of any size is one row on the join's right.
+    Only texts whose hash repeats are compared.  Their hashes are written first,
+    so that Spark knows how many there are and moves no other texts if they fit
+    its broadcast limit.  Of each text, the smallest id alone can decide, so a
+    group of copies of any size is one row on the join's right.
     """
-    repeated = texts.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = stored(texts.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
     suspects = texts.join(repeated, "hash", "left_semi")
     first = suspects.groupBy("hash", "text").agg(F.min("id").alias("first_id"))
     first = first.select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first_id")
