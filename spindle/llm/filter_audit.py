@@ -17,6 +17,8 @@ from spindle.llm.batches import stored
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
+#: Rows of one hash that are compared in one piece.
+COPIES_TOGETHER = 500
 #: ASCII white space, by which words are separated.
 SPACE = " \t\n\x0b\f\r"
 
@@ -41,14 +43,17 @@ def repeated_later(texts: DataFrame) -> DataFrame:
     Only texts whose hash repeats are compared.  Their hashes are written first,
     so that Spark knows how many there are and moves no other texts if they fit
     its broadcast limit.  Of each text, the smallest id alone can decide, so a
-    group of copies of any size is one row on the join's right.
+    group of copies needs one row on the join's right; a large group is dealt
+    into pieces, with that row in each.
     """
-    repeated = stored(texts.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    suspects = texts.join(repeated, "hash", "left_semi")
-    first = suspects.groupBy("hash", "text").agg(F.min("id").alias("first_id"))
-    first = first.select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first_id")
-    return suspects.join(first, (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text"))
-                         & (F.col("first_id") < F.col("id")), "left_semi")
+    repeated = texts.groupBy("hash").count().where("count > 1").select("hash", F.ceil(F.col("count") / COPIES_TOGETHER).alias("pieces"))
+    repeated = stored(repeated, "repeated-hashes")
+    suspects = texts.join(repeated, "hash")
+    first = suspects.groupBy("hash", "text").agg(F.min("id").alias("first_id"), F.max("pieces").alias("pieces"))
+    first = first.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).drop("pieces")
+    dealt = suspects.withColumn("piece", F.pmod(F.xxhash64("id"), "pieces")).drop("pieces")
+    same = (dealt.hash == first.hash) & (dealt.text == first.text) & (dealt.piece == first.piece)
+    return dealt.join(first, same & (first.first_id < dealt.id), "left_semi").drop("piece")
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

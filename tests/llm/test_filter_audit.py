@@ -62,6 +62,14 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert counts == {1: 4, 1 | filter_audit.COPY: 1}
 
 
+def test_a_large_group_of_copies_is_dealt_out(spark):
+    rows = [(i, "twin" if i % 4 else f"own {i}", "a") for i in range(5000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    marks = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    counts = {r.failed: r.n for r in filter_audit.failure_counts(df, marks).collect()}
+    assert counts == {1: 1251, 1 | filter_audit.COPY: 3749}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     marks = spark.createDataFrame([], "doc_id long, quality int, toxic int")
