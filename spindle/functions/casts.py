@@ -30,6 +30,12 @@ def to_int(c) -> Column:
     return F.when(t.rlike(_INT_TEXT), t.try_cast("int"))
 
 
+def to_long(c) -> Column:
+    """Text to 64-bit integer, by the rules of ``to_int``."""
+    t = F.btrim(_col(c), F.lit(ASCII_SPACE))
+    return F.when(t.rlike(_INT_TEXT), t.try_cast("bigint"))
+
+
 def to_format(c) -> Column:
     """Keep a format label only when it is one of the known labels exactly."""
     c = _col(c)

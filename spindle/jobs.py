@@ -14,20 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spindle.plans import audits, publish, reports
 from spindle.plans.curated import Catalog
 from spindle.schemas import CURATED_SCHEMAS, FEEDS
-from spindle.session import new_run_dir
+from spindle.session import new_run_dir, stored
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
     return Catalog.load(spark, root)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new table folder and return it read back."""
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # -- staging and curated tables ----------------------------------------------
 def feed_stage_dedup(spark, root):
     """Stage the six feeds into a new run folder (with staged album-id conflicts) and
@@ -135,7 +128,7 @@ def copies_quarantine(spark, root):
     """Every raw copy row that cannot be published, with its first failing reason: unknown_user,
     bad_year, bad_format, bad_condition, unknown_album, unknown_edition (the last two only for
     rows with every part present)."""
-    return _written(spark, publish.quarantine_copies(_cat(spark, root)), "quarantine")
+    return stored(publish.quarantine_copies(_cat(spark, root)), "quarantine")
 
 
 def catalog_publish_gate(spark, root):
@@ -221,13 +214,18 @@ def feed_csv_parse(spark, root):
     from spindle.sources.tables import read_table
     parsed = delimited.parse_lines(read_table(spark, root, "feed_lines"))
     run = new_run_dir(spark, "parsed")
-    stored = _written(spark, parsed, "parsed_lines")
-    for feed in FEEDS:
-        delimited.bind_feed(stored, feed).write.parquet(f"{run}/{feed}")
-    delimited.quarantined(stored).write.parquet(f"{run}/quarantine")
-    return stored
+    parsed = stored(parsed, "parsed_lines")
+    outputs = {feed: delimited.bind_feed(parsed, feed) for feed in FEEDS}
+    publish.write_concurrently(outputs | {"quarantine": delimited.quarantined(parsed)}, run)
+    return parsed
 
 
+def catalog_from_files(spark, root):
+    """Take delivered lines to the curated catalogue: put records that span lines together, write
+    the raw tables, the malformed lines and the eight curated tables, and count each."""
+    from spindle.sources.tables import read_table
+    return publish.build_from_lines(read_table(spark, root, "feed_lines"))
+
 
 # -- streams -----------------------------------------------------------------
 def feed_volume_daily(spark, root):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindle.session import checkpoint_root
+from spindle.session import checkpoint_root, stored
 
 
 def keep_max_with_ties(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +49,38 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
         *cols, (F.col("_off") + F.col("_pos") + 1).cast("long").alias(name))
 
 
+#: How the values of two stretches of rows combine, by aggregate.
+_COMBINED = {
+    "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+    "min": F.least,
+    "max": F.greatest,
+}
+
+
+def over_earlier(df: DataFrame, group: str, order: str, totals: dict[str, tuple[str, Column]],
+                 descending: bool = False, piece: int = 1_000_000) -> DataFrame:
+    """Add aggregates over the rows that come before each row in its group.
+
+    ``totals`` maps a new column to its aggregate (sum, min or max) and the
+    expression it runs over; ``order`` is an integer column, ``group`` a column
+    without nulls.  A group is cut into pieces of ``piece`` values of ``order``,
+    each summed up in its own task; only one row per piece is then run over the
+    whole group, so a group of any size is spread over the cluster.
+    """
+    rows = df.withColumn("_piece", F.floor(F.col(order) / piece))
+
+    def before(*groups: str, by: str) -> Window:
+        return Window.partitionBy(*groups).orderBy(F.desc(by) if descending else F.asc(by)).rowsBetween(Window.unboundedPreceding, -1)
+
+    whole = rows.groupBy(group, "_piece").agg(*(getattr(F, how)(value).alias(name) for name, (how, value) in totals.items()))
+    whole = whole.select(group, "_piece", *(getattr(F, how)(name).over(before(group, by="_piece")).alias(f"_far_{name}")
+                                            for name, (how, _) in totals.items()))
+    near = rows.select("*", *(getattr(F, how)(value).over(before(group, "_piece", by=order)).alias(f"_near_{name}")
+                              for name, (how, value) in totals.items()))
+    return near.join(whole, [group, "_piece"]).select(
+        *df.columns, *(_COMBINED[how](F.col(f"_far_{name}"), F.col(f"_near_{name}")).alias(name) for name, (how, _) in totals.items()))
+
+
 def as_text_array(cols: Sequence[Column | str]) -> Column:
     """Values as an array of text, nulls kept as null elements."""
     return F.array(*[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
@@ -61,16 +93,20 @@ def product_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     A key's output is the product of its rows on either side.  Keys with more
     than ``pairs_per_task`` pairs are cut into as many pieces as that needs:
     their left rows are dealt out by a hash of the row, their right rows go to
-    every piece.  The result equals the plain join.
+    every piece.  These keys are written first, so that Spark knows how few
+    they are; all others are joined as they stand.  The result equals the plain
+    join.
     """
     keys = list(keys)
-    rows = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_l")).join(
-        right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r")), keys)
-    pieces = F.least(F.col("_l"), F.ceil(F.col("_l") * F.col("_r") / pairs_per_task)).cast("int")
-    sizes = rows.select(*keys, pieces.alias("_pieces"))
+    n_left, n_right = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n)) for df, n in ((left, "_l"), (right, "_r")))
+    pairs = F.col("_l") * F.col("_r")
+    hot = n_left.join(n_right, keys).where(pairs > pairs_per_task).select(
+        *keys, F.least(F.col("_l"), F.ceil(pairs / pairs_per_task)).cast("int").alias("_pieces"))
+    hot = stored(hot, "hot-keys")
+    pieces = F.coalesce("_pieces", F.lit(1))
     others = [c for c in left.columns if c not in keys]
-    own = F.pmod(F.xxhash64(*[F.col(c) for c in others] or [F.lit(0)]), F.col("_pieces")).cast("int")
-    dealt = left.join(sizes, keys).withColumn("_piece", own).drop("_pieces")
-    copied = right.join(sizes, keys).select(
-        *right.columns, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"))
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in others] or [F.lit(0)]), pieces).cast("int")
+    dealt = left.join(hot, keys, "left").withColumn("_piece", own).drop("_pieces")
+    copied = right.join(hot, keys, "left").select(
+        *right.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece"))
     return dealt.join(copied, keys + ["_piece"]).drop("_piece")

@@ -45,7 +45,7 @@ class Catalog:
     def from_delimited(cls, spark: SparkSession, folder: str) -> "Catalog":
         """Catalog over delivered delimited files, one sub-folder per feed
         (``<folder>/<feed>/...``); malformed lines are written apart."""
-        from spindle.sources.delimited import read_delimited
+        from spindle.sources.records import read_delimited
         return cls(spark, {feed: read_delimited(spark, f"{folder.rstrip('/')}/{feed}", feed)
                            for feed in FEEDS})
 

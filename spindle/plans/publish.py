@@ -18,7 +18,8 @@ from spindle.functions.casts import converts, to_condition, to_format, to_int
 from spindle.plans.audits import AUDIT_TABLES, violation_counts
 from spindle.plans.curated import Catalog, with_catalog
 from spindle.schemas import CURATED_SCHEMAS, CURATED_TABLES, EDITION, FEED_COLUMNS
-from spindle.session import new_run_dir
+from spindle.session import new_run_dir, stored
+from spindle.sources import records
 
 MANIFEST = "_manifest"
 WRITERS = 4
@@ -81,6 +82,27 @@ def write_tables(cat, run_dir: str) -> Catalog:
     return written
 
 
+def build_from_lines(lines: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """Take delivered lines to the curated catalogue, and count every table written.
+
+    ``lines`` holds whole files of all feeds (``spindle.sources.records.LINE``).
+    Under the run folder, ``raw_<feed>`` holds the records of each feed,
+    ``malformed_lines`` the lines that belong to none, and each curated table has
+    its own name.  Returns one row per table: ``table_name`` and ``n_rows``.
+    """
+    spark = lines.sparkSession
+    run_dir = run_dir or new_run_dir(spark, "from-files")
+    parsed = stored(records.parse_records(lines), "parsed-records")
+    raw = {f"raw_{feed}": records.bind_records(parsed, feed) for feed in FEED_COLUMNS}
+    outputs = raw | {"malformed_lines": records.malformed(parsed)}
+    write_concurrently(outputs, run_dir)
+    written = {name: spark.read.schema(df.schema).parquet(f"{run_dir}/{name}") for name, df in outputs.items()}
+    cat = Catalog(spark, {feed: written[f"raw_{feed}"] for feed in FEED_COLUMNS})
+    built = write_tables(stage_feeds(cat, run_dir), run_dir)
+    tables = written | {name: built.table(name) for name in CURATED_TABLES}
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "table_name string, n_rows bigint")
+
+
 def load_catalog(cat, run_dir: str | None = None) -> DataFrame:
     """Stage, build, audit and (only when clean) publish the catalogue.
 

@@ -28,6 +28,9 @@ FEED_COLUMNS = {
                "format", "condition"],
 }
 
+# Feed columns that hold catalogue numbers; all others are text.
+ID_COLUMNS = ("album_id", "band_id")
+
 LOAD_COLUMNS = ["src_file", "loaded_at"]
 
 ALBUM = ["album_title", "album_year"]

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +42,14 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{output_root(spark)}/{kind}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` to a fresh table and return it read back, so that work behind
+    it runs once and Spark knows the table's size when it plans joins."""
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Version of the state layout kept by streams and incremental loads; a change
 # to what they store moves them to fresh folders instead of resuming old state.
 STATE_VERSION = 3

@@ -7,16 +7,16 @@ token NULL is null, a quoted "NULL" is the text NULL and an empty field is the
 empty string.  One final carriage return is dropped.
 
 The whole parse is three regular-expression calls per line (validate, split,
-unquote), so it runs in the JVM inside whole-stage code generation.
+unquote), so it runs in the JVM inside whole-stage code generation.  Records whose
+quoted parts span lines are put together by ``spindle.sources.records``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.schemas import FEED_COLUMNS
-from spindle.session import new_run_dir
 
 # A quoted part: opening quote, any non-quote or doubled quote, closing quote.
 # Possessive quantifiers keep the first (left-to-right) reading of the quotes.
@@ -43,7 +43,8 @@ def split_line(line: Column) -> tuple[Column, Column]:
     return well_formed, fields
 
 
-def _expected_count(feed: Column) -> Column:
+def expected_count(feed: Column) -> Column:
+    """Number of fields in a record of the feed."""
     expr = None
     for name, cols in FEED_COLUMNS.items():
         expr = (F.when(feed == name, len(cols)) if expr is None
@@ -59,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     body = lines.where(F.col("line_no") > 1)
     well_formed, fields = split_line(F.col("line"))
-    ok = well_formed & (F.size(fields) == _expected_count(F.col("feed")))
+    ok = well_formed & (F.size(fields) == expected_count(F.col("feed")))
     ok = F.coalesce(ok, F.lit(False))
     return body.select("line_id", "file_name", "line_no", "feed", ok.alias("ok"),
                        F.when(ok, fields).alias("fields"))
@@ -75,30 +76,3 @@ def bind_feed(parsed: DataFrame, feed: str) -> DataFrame:
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Lines that did not parse, with their file and line number."""
     return parsed.where(~F.col("ok")).select("line_id", "file_name", "line_no", "feed")
-
-
-def read_delimited(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read delimited feed files (one header line each) into the feed's
-    columns, all text, with each file's name and time of delivery.  Lines that
-    don't parse are written, with their file, to a new folder of rejected lines
-    under the output folder."""
-    lines = read_delimited_lines(spark, path, feed)
-    well_formed, fields = split_line(F.col("line"))
-    ok = F.coalesce(well_formed & (F.size(fields) == len(FEED_COLUMNS[feed])), F.lit(False))
-    lines.where(~ok).write.parquet(new_run_dir(spark, f"rejected_lines/{feed}"))
-    good = lines.where(ok).withColumn("fields", fields)
-    return good.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(FEED_COLUMNS[feed])],
-                       F.col("file_name").alias("src_file"), "loaded_at")
-
-
-def read_delimited_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Body lines of delimited files, untouched, with their file names.  The
-    CSV reader with a control-character separator and no quote character
-    hands over whole lines and drops the first line of every file."""
-    df = (spark.read.option("header", True).option("sep", "\x01").option("quote", "")
-          .option("escape", "").option("lineSep", "\n").option("recursiveFileLookup", True)
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).schema("line string").csv(path))
-    return df.select(F.coalesce("line", F.lit("")).alias("line"),
-                     F.col("_metadata.file_path").alias("file_name"), F.lit(feed).alias("feed"),
-                     F.col("_metadata.file_modification_time").alias("loaded_at"))

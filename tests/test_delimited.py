@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_dir
 from spindle.schemas import FEED_COLUMNS
-from spindle.sources import delimited
+from spindle.sources import delimited, records
 
 
 def reference_parse(line: str):
@@ -92,7 +92,7 @@ def test_read_delimited_round_trip(spark, tmp_path):
     path.mkdir(parents=True)
     (path / "users_1.csv").write_bytes(
         ("full name;user name;email;password\r\n" + "\r\n".join(body) + "\r\n").encode("utf-8"))
-    df = delimited.read_delimited(spark, str(tmp_path / "users"), "users")
+    df = records.read_delimited(spark, str(tmp_path / "users"), "users")
     rows = sorted(tuple(r)[:4] for r in df.collect())
     assert rows == [("Ana Ruiz Gil", "anaruiz1", "ana@example.com", "p;w"),
                     ("Luis Lu Pérez", "luis2", None, "x")]
@@ -105,7 +105,7 @@ def test_lines_that_do_not_parse_are_kept_apart(spark, tmp_path):
     (tmp_path / "tracks" / "t.csv").write_text("album;title;duration\n1;Intro;3:10\nshort;line\n")
     spark.conf.set("spark.spindle.output.dir", str(tmp_path / "out"))
     try:
-        assert delimited.read_delimited(spark, str(tmp_path / "tracks"), "tracks").count() == 1
+        assert records.read_delimited(spark, str(tmp_path / "tracks"), "tracks").count() == 1
         rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines/tracks/*"))
         assert [r.line for r in rejected.collect()] == ["short;line"]
     finally:
