@@ -11,7 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audits, publish, reports
+from spindle.plans import audits, clean, publish, reports
 from spindle.plans.curated import Catalog
 from spindle.schemas import CURATED_SCHEMAS, FEEDS
 from spindle.session import new_run_dir, stored
@@ -142,6 +142,11 @@ def catalog_load(spark, root):
     return publish.load_catalog(_cat(spark, root))
 
 
+def catalog_clean_publish(spark, root):
+    """Publish the valid rows of all eight tables and keep each rejected row apart with its reason."""
+    return clean.publish_valid(_cat(spark, root))
+
+
 def catalog_partitioned_export(spark, root):
     """Write editions by album year and copies by format into a new export folder (one folder per
     value, nulls in their own) and count the rows each partition folder received."""

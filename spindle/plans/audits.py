@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.casts import converts, duration_seconds, to_condition, to_format, to_int
 from spindle.functions.text import is_valid_email, is_valid_url
-from spindle.operators.relational import as_text_array
+from spindle.operators.relational import as_text_array, number_rows
 from spindle.plans.curated import with_catalog
 from spindle.schemas import CURATED_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
@@ -26,12 +26,23 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _copies_with_missing_values(cat) -> DataFrame:
+    """Copies that lack a required value, numbered among themselves: ids come in
+    no particular order, so the other copies need none to report these."""
+    present = set(cat.copies_typed.columns)
+    missing = F.lit(False)
+    for c in REQUIRED_COLUMNS["copies"]:
+        if c in present:
+            missing = missing | F.col(c).isNull()
+    return number_rows(cat.copies_typed.where(missing), "copy_id")
+
+
 def audit_not_null(cat) -> DataFrame:
     """One row per curated row and required column that is null; the record
     holds the row's values as text (passwords left out)."""
     parts = []
     for table, required in REQUIRED_COLUMNS.items():
-        df = cat.table(table)
+        df = cat.table(table) if table != "copies" or cat.has_numbered_copies else _copies_with_missing_values(cat)
         shown = [c for c in CURATED_SCHEMAS[table].fieldNames() if c != "password"]
         for col in required:
             parts.append(df.where(F.col(col).isNull()).select(
@@ -111,11 +122,14 @@ def audit_urls(cat) -> DataFrame:
 
 
 def audit_ranges(cat) -> DataFrame:
-    """Negative track durations and non-positive copy ids."""
+    """Negative track durations and non-positive copy ids.  Ids are looked at
+    once copies are numbered; numbering itself starts from 1."""
     tracks = cat.tracks.where(F.col("duration_s") < 0).select(
         F.lit("tracks").alias("table_name"),
         as_text_array(["track_title", "album_title", "album_year"]).alias("key_value"),
         F.col("duration_s").cast("long").alias("value"))
+    if not cat.has_numbered_copies:
+        return tracks
     copies = cat.copies.where(F.col("copy_id") <= 0).select(
         F.lit("copies").alias("table_name"),
         as_text_array(["username", "album_title", "album_year", "country", "edition_year",
@@ -253,8 +267,8 @@ def _foreign_keys_sql() -> str:
     return with_catalog(_sql_union(parts))
 
 
-_SQL_EMAIL = r"[A-Za-z0-9áÁéÉíÍóÓúÚüÜñÑ._%+-]+@[A-Za-z0-9áÁéÉíÍóÓúÚüÜñÑ.-]+\.[A-Za-z]{2,}"
-_SQL_URL = r"(?s)(http|https)://[^\t\n\x0B\f\r /$.?#].[^\t\n\x0B\f\r ]*"
+SQL_EMAIL = r"[A-Za-z0-9áÁéÉíÍóÓúÚüÜñÑ._%+-]+@[A-Za-z0-9áÁéÉíÍóÓúÚüÜñÑ.-]+\.[A-Za-z]{2,}"
+SQL_URL = r"(?s)(http|https)://[^\t\n\x0B\f\r /$.?#].[^\t\n\x0B\f\r ]*"
 
 AUDIT_NOT_NULL_SQL = _not_null_sql()
 AUDIT_PRIMARY_KEYS_SQL = _primary_keys_sql()
@@ -266,14 +280,14 @@ GROUP BY album_id HAVING count(*) >= 2""")
 
 AUDIT_EMAILS_SQL = with_catalog(f"""
 SELECT username, email FROM users
-WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_SQL_EMAIL}')""")
+WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{SQL_EMAIL}')""")
 
 AUDIT_URLS_SQL = with_catalog(f"""
 SELECT 'bands' AS table_name, [band_name] AS key_value, band_url AS url FROM bands
-WHERE band_url IS NOT NULL AND NOT regexp_full_match(band_url, '{_SQL_URL}')
+WHERE band_url IS NOT NULL AND NOT regexp_full_match(band_url, '{SQL_URL}')
 UNION ALL
 SELECT 'albums', [album_title, CAST(album_year AS VARCHAR)], cover_url FROM albums
-WHERE cover_url IS NOT NULL AND NOT regexp_full_match(cover_url, '{_SQL_URL}')""")
+WHERE cover_url IS NOT NULL AND NOT regexp_full_match(cover_url, '{SQL_URL}')""")
 
 AUDIT_RANGES_SQL = with_catalog("""
 SELECT 'tracks' AS table_name, [track_title, album_title, CAST(album_year AS VARCHAR)] AS key_value,

@@ -144,6 +144,11 @@ class Catalog:
         distinct ids."""
         return number_rows(self.copies_typed, "copy_id")
 
+    @property
+    def has_numbered_copies(self) -> bool:
+        """Whether ``copies`` has been built or read already."""
+        return "copies" in self.__dict__
+
     def table(self, name: str) -> DataFrame:
         df = getattr(self, name)
         return df.select(*CURATED_SCHEMAS[name].fieldNames())

@@ -47,11 +47,11 @@ def publish_gate(cat) -> DataFrame:
         "publish", F.sum("n_violations").over(everything) == 0)
 
 
-def write_concurrently(jobs: dict[str, DataFrame], base: str) -> None:
+def write_concurrently(jobs: dict[str, DataFrame], base: str, partition_by: str | None = None) -> None:
     """Write independent DataFrames, submitting the Spark jobs concurrently so
     small tables do not leave the cluster idle between them."""
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
-        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{base}/{name}")
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{base}/{name}", partitionBy=partition_by)
                    for name, df in jobs.items()]
         for f in futures:
             f.result()
