@@ -11,10 +11,11 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import audits, clean, publish, reports
+from spindle.plans import accounts, audits, clean, offers, publish, reports
 from spindle.plans.curated import Catalog
 from spindle.schemas import CURATED_SCHEMAS, FEEDS
 from spindle.session import new_run_dir, stored
+from spindle.sources.tables import read_table
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -176,6 +177,31 @@ bands_with_many_editions = _report(reports.bands_with_many_editions)
 top_collectors = _report(reports.top_collectors)
 
 
+def catalog_reports(spark, root, parameters=None):
+    """Run all twelve reports over one build of the catalogue, with each report's own parameters,
+    write their rows and count them."""
+    return publish.run_reports(_cat(spark, root), parameters)
+
+
+# -- offers ------------------------------------------------------------------
+def edition_price_history(spark, root):
+    """Monthly asking prices of each edition, beside the number of users who wish for its album;
+    offers whose price or date can't be read are written apart."""
+    raw = read_table(spark, root, "raw_offers")
+    offers.unreadable_offers(raw).write.parquet(new_run_dir(spark, "unreadable-offers"))
+    return offers.edition_price_history(_cat(spark, root), raw)
+
+
+def wishlist_cost(spark, root):
+    """What each user would pay for the whole wish list at the cheapest current offers."""
+    return offers.wishlist_cost(_cat(spark, root), read_table(spark, root, "raw_offers"))
+
+
+def collection_replacement_cost(spark, root):
+    """What each collector would pay to replace every copy by its edition in the same grade."""
+    return offers.collection_replacement_cost(_cat(spark, root), read_table(spark, root, "raw_offers"))
+
+
 # -- analytics ---------------------------------------------------------------
 def _analytics(fn_name):
     from spindle.plans import analytics
@@ -216,7 +242,6 @@ def feed_csv_parse(spark, root):
     """Parse feed_lines; write each feed's ok lines, bound to its columns, and
     the quarantined lines into a new run folder; return the parse table."""
     from spindle.sources import delimited
-    from spindle.sources.tables import read_table
     parsed = delimited.parse_lines(read_table(spark, root, "feed_lines"))
     run = new_run_dir(spark, "parsed")
     parsed = stored(parsed, "parsed_lines")
@@ -228,7 +253,6 @@ def feed_csv_parse(spark, root):
 def catalog_from_files(spark, root):
     """Take delivered lines to the curated catalogue: put records that span lines together, write
     the raw tables, the malformed lines and the eight curated tables, and count each."""
-    from spindle.sources.tables import read_table
     return publish.build_from_lines(read_table(spark, root, "feed_lines"))
 
 
@@ -316,6 +340,16 @@ def collector_trade_rank(spark, root):
     return trade_graph.collector_trade_rank(_cat(spark, root))
 
 
+def duplicate_accounts(spark, root):
+    """Groups of usernames that share email addresses, directly or through other accounts."""
+    return accounts.duplicate_accounts(_cat(spark, root))
+
+
+def album_owner_overlap(spark, root, more_than=0):
+    """Every two bands whose albums more than ``more_than`` users own from both."""
+    return accounts.album_owner_overlap(_cat(spark, root), more_than)
+
+
 # -- learned views -----------------------------------------------------------
 def missing_genre_inference(spark, root):
     """Suggested genre for every catalogue album key that lists no genre."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from spindle.functions.casts import converts, to_condition, to_format, to_int
+from spindle.plans import reports
 from spindle.plans.audits import AUDIT_TABLES, violation_counts
 from spindle.plans.curated import Catalog, with_catalog
 from spindle.schemas import CURATED_SCHEMAS, CURATED_TABLES, EDITION, FEED_COLUMNS
@@ -132,6 +133,26 @@ def load_catalog(cat, run_dir: str | None = None) -> DataFrame:
     return report
 
 
+def run_reports(cat, parameters: dict[str, dict] | None = None, run_dir: str | None = None) -> DataFrame:
+    """Run the twelve reports over one build of the catalogue, and write each.
+
+    ``parameters`` maps a report's name to its own parameters, such as
+    ``{"user_wishlist": {"name": "Ana Gil"}}``; what isn't given keeps its default.
+    Each report is written to ``reports/<name>`` in the run folder.  Returns one
+    row per report: ``report`` and ``n_rows``.
+    """
+    parameters = parameters or {}
+    unknown = set(parameters) - set(reports.REPORTS)
+    if unknown:
+        raise ValueError(f"no such report: {', '.join(sorted(unknown))}")
+    run_dir = run_dir or new_run_dir(cat.spark, "reports")
+    built = write_tables(stage_feeds(cat, run_dir), run_dir)
+    outputs = {name: report(built, **parameters.get(name, {})) for name, report in reports.REPORTS.items()}
+    write_concurrently(outputs, f"{run_dir}/reports")
+    counts = [(name, cat.spark.read.schema(df.schema).parquet(f"{run_dir}/reports/{name}").count()) for name, df in outputs.items()]
+    return cat.spark.createDataFrame(counts, "report string, n_rows bigint")
+
+
 def read_published(spark, run_dir: str, table: str) -> DataFrame:
     """A table of a published run; fails if the run has no manifest."""
     spark.read.json(f"{run_dir}/{MANIFEST}").limit(1).collect()

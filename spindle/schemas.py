@@ -28,6 +28,9 @@ FEED_COLUMNS = {
                "format", "condition"],
 }
 
+# Columns of an offer as delivered.
+OFFER_COLUMNS = ["offer_id", "album_title", "album_year", "edition_year", "country", "format", "condition", "price", "offered_on"]
+
 # Feed columns that hold catalogue numbers; all others are text.
 ID_COLUMNS = ("album_id", "band_id")
 
