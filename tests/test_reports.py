@@ -66,3 +66,18 @@ def test_ordered_reports_are_in_order(spark, root):
     found = jobs.editions_by_release_year(spark, root, lo=1900, hi=2100).collect()
     assert [r.album_title for r in found] == ["Blue", "Blue", "Blue", "Gold", "Red"]
     assert [r.n_tracks for r in jobs.albums_with_many_tracks(spark, root, more_than=0).collect()] == [1, 1, 3]
+
+
+def test_all_reports_in_one_job_take_their_own_parameters(spark, root):
+    chosen = {name: p for name, p, rows in EXPECTED if p and rows}
+    found = dict(rows_of(jobs.catalog_reports(spark, root, chosen)))
+    expected = {name: len(rows) for name, p, rows in EXPECTED if chosen.get(name, {}) == p}
+    assert found == expected | {"copies_in_top_condition": 0}
+    with pytest.raises(ValueError, match="no such report"):
+        jobs.catalog_reports(spark, root, {"top_sellers": {}})
+
+
+def test_a_parameter_changes_its_own_report_only(spark, root):
+    before = dict(rows_of(jobs.catalog_reports(spark, root)))
+    after = dict(rows_of(jobs.catalog_reports(spark, root, {"albums_with_many_tracks": {"more_than": 0}})))
+    assert after == before | {"albums_with_many_tracks": 3}
