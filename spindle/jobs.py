@@ -286,7 +286,7 @@ def wish_arrivals_weekly_stream(spark, root):
 def copies_incremental_load(spark, root):
     """Append each new copies file once; all copies of registered users, typed and numbered."""
     from spindle.plans import incremental
-    base = incremental.load_dir(spark, "copies", root)
+    base = incremental.load_dir(spark, "copies", root, "raw_copies")
     return incremental.load_copies_incrementally(_cat(spark, root), base)
 
 
@@ -295,7 +295,7 @@ def wishes_incremental_merge(spark, root):
     staged key is the wish as delivered, so the table always equals the curated wishes of the
     files merged so far)."""
     from spindle.plans import incremental
-    base = incremental.load_dir(spark, "wishes", root)
+    base = incremental.load_dir(spark, "wishes", root, "raw_wishes")
     return incremental.merge_wishes_incrementally(_cat(spark, root), base)
 
 
@@ -303,7 +303,7 @@ def user_profile_history(spark, root):
     """Merge each users file into a dated history of (full name, email) versions per username; a
     version seen again keeps its first date."""
     from spindle.plans import incremental
-    base = incremental.load_dir(spark, "user_versions", root)
+    base = incremental.load_dir(spark, "user_versions", root, "raw_users")
     return incremental.track_user_versions(_cat(spark, root), base)
 
 

@@ -24,7 +24,8 @@ from spindle.functions.casts import to_int
 from spindle.operators.relational import number_rows
 from spindle.plans.curated import BUILD_WISHES_SQL, Catalog, typed_copies
 from spindle.schemas import CURATED_SCHEMAS, FEED_COLUMNS
-from spindle.session import state_dir
+from spindle.session import progress_dir
+from spindle.sources.tables import table_path
 
 LEDGER = "src_file string, first_loaded timestamp, part string"
 
@@ -67,9 +68,10 @@ class FileLedger:
         new.coalesce(1).write.mode("append").parquet(f"{self.base}/ledger")
 
 
-def load_dir(spark: SparkSession, name: str, root: str) -> str:
-    """State folder of one load, fixed per input folder so a rerun resumes."""
-    return state_dir(spark, "loads", name, root)
+def load_dir(spark: SparkSession, name: str, root: str, table: str) -> str:
+    """State folder of one load of a raw table.  A rerun resumes it unless a file
+    of the table that it absorbed has been replaced."""
+    return progress_dir(spark, "loads", name, root, [table_path(root, table)])
 
 
 def load_copies_incrementally(cat: Catalog, base: str, stop_after: int | None = None) -> DataFrame:

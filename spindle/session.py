@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,7 +56,7 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
 
 # Version of the state layout kept by streams and incremental loads; a change
 # to what they store moves them to fresh folders instead of resuming old state.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def state_dir(spark: SparkSession, kind: str, name: str, root: str) -> str:
@@ -62,3 +66,31 @@ def state_dir(spark: SparkSession, kind: str, name: str, root: str) -> str:
     key = f"{root.rstrip('/')}|{name}|v{STATE_VERSION}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{kind}/{name}-{digest}"
+
+
+FILES = "path string, length bigint, modified timestamp, generation int"
+
+
+def progress_dir(spark: SparkSession, kind: str, name: str, root: str, inputs: Sequence[str]) -> str:
+    """Folder of the progress that a stream or load has made over ``inputs``, the
+    paths of its tables; a rerun resumes it while the files seen before are as
+    they were, whatever files are new.
+
+    The files seen are noted with their length and time of change.  Once one of
+    them is gone or replaced, what was absorbed from it no longer holds, so a new
+    folder is returned and all files are read anew.
+    """
+    base = state_dir(spark, kind, name, root)
+    now = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path) for path in inputs]
+    now = reduce(DataFrame.unionByName, now).select("path", "length", F.col("modificationTime").alias("modified"))
+    try:
+        seen = spark.read.schema(FILES).parquet(f"{base}/files")
+    except AnalysisException:  # the first run
+        seen = spark.createDataFrame([], FILES)
+    generation = seen.agg(F.max("generation")).first()[0] or 0
+    seen = seen.where(F.col("generation") == generation).drop("generation")
+    if not seen.exceptAll(now).isEmpty():
+        generation, seen = generation + 1, seen.limit(0)
+    new = now.exceptAll(seen).withColumn("generation", F.lit(generation))
+    new.coalesce(1).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/generation-{generation}"

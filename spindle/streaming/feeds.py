@@ -48,8 +48,8 @@ def _registered_names(spark: SparkSession, root: str) -> DataFrame:
     return Catalog(spark, {"users": read_raw(spark, root, "users")}).usernames
 
 
-def _run(spark, root, name, agg, keys):
-    base = stream_dir(spark, name, root)
+def _run(spark, root, name, agg, keys, *tables):
+    base = stream_dir(spark, name, root, list(tables))
     run_update(agg, base)
     return latest_state(spark, base, keys, agg.schema)
 
@@ -67,7 +67,7 @@ def feed_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     late = F.datediff(day, name_date("src_file")) > 1
     per_file = rows.groupBy("feed", day.alias("load_day"), "src_file").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(late.cast("long")).alias("n_late"))
-    state = _run(spark, root, "feed_volume_daily", per_file, ["feed", "load_day", "src_file"])
+    state = _run(spark, root, "feed_volume_daily", per_file, ["feed", "load_day", "src_file"], *(f"raw_{feed}" for feed in FEEDS))
     return state.groupBy("feed", "load_day").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_files"),
         F.sum("n_late").cast("long").alias("n_late_rows"))
@@ -78,7 +78,7 @@ def copies_per_user_stream(spark: SparkSession, root: str) -> DataFrame:
     copies = read_stream(spark, root, "raw_copies")
     per_album = copies.groupBy("username", *ALBUM).agg(
         F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last"))
-    state = _run(spark, root, "copies_per_user_stream", per_album, ["username", *ALBUM])
+    state = _run(spark, root, "copies_per_user_stream", per_album, ["username", *ALBUM], "raw_copies")
     state = state.join(_registered_names(spark, root), "username", "left_semi")
     return state.groupBy("username").agg(
         F.sum("n").cast("long").alias("n_copies"), F.count(F.lit(1)).alias("n_albums"),
@@ -93,13 +93,13 @@ def album_owner_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     held = copies.groupBy(F.col("username").alias("owner"), "album_title",
                           to_int("album_year").alias("album_year")).agg(
         F.count(F.lit(1)).alias("n_copies"))
-    held = _run(spark, root, "album_owner_alerts_copies", held, ["owner", *ALBUM])
+    held = _run(spark, root, "album_owner_alerts_copies", held, ["owner", *ALBUM], "raw_copies")
     held = held.join(names.withColumnRenamed("username", "owner"), "owner", "left_semi")
     wishes = read_stream(spark, root, "raw_wishes")
     wished = wishes.groupBy("username", "album_title",
                             to_int("album_year").alias("album_year")).agg(
         F.count(F.lit(1)).alias("_rows"))
-    wished = _run(spark, root, "album_owner_alerts_wishes", wished, ["username", *ALBUM])
+    wished = _run(spark, root, "album_owner_alerts_wishes", wished, ["username", *ALBUM], "raw_wishes")
     wished = wished.join(names, "username", "left_semi").where(F.col("album_title").isNotNull() & F.col("album_year").isNotNull())
     wishers = wished.groupBy(*ALBUM).agg(F.count(F.lit(1)).alias("_wishers"))
     mine = wished.select(F.col("username").alias("owner"), *ALBUM, F.lit(1).alias("_self"))
@@ -113,7 +113,7 @@ def wish_arrivals_weekly_stream(spark: SparkSession, root: str) -> DataFrame:
     """New wishes per album text and week of first arrival."""
     wishes = read_stream(spark, root, "raw_wishes")
     first = wishes.groupBy("username", *ALBUM).agg(F.min("loaded_at").alias("first"))
-    state = _run(spark, root, "wish_arrivals_weekly", first, ["username", *ALBUM])
+    state = _run(spark, root, "wish_arrivals_weekly", first, ["username", *ALBUM], "raw_wishes")
     state = state.join(_registered_names(spark, root), "username", "left_semi")
     return state.groupBy(*ALBUM, week_start(utc_day("first")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_new"))

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from spindle.session import state_dir
+from spindle.session import progress_dir
 from spindle.sources.tables import table_path
 
 
-def stream_dir(spark: SparkSession, name: str, root: str) -> str:
-    """Folder holding one stream's checkpoint and change log, fixed per input
-    folder so that a second run resumes the first."""
-    return state_dir(spark, "streams", name, root)
+def stream_dir(spark: SparkSession, name: str, root: str, tables: list[str]) -> str:
+    """Folder holding one stream's checkpoint and change log.  A second run
+    resumes the first unless a file that it read has been replaced."""
+    return progress_dir(spark, "streams", name, root, [table_path(root, t) for t in tables])
 
 
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 from conftest import data_dir, duck_rows, rows_of
+from spindle import jobs
+from spindle.plans import curated, incremental
 from spindle.streaming import feeds
 
 
@@ -37,3 +42,36 @@ def test_copies_stream_resumes_after_new_file(spark, tmp_path):
         assert partial <= len(expected)
     finally:
         spark.conf.unset("spark.spindle.output.dir")
+
+
+RESUMED = {
+    "copies_per_user_stream": feeds.COPIES_PER_USER_STREAM_SQL,
+    "feed_volume_daily": feeds.FEED_VOLUME_DAILY_SQL,
+    "album_owner_alerts_stream": feeds.ALBUM_OWNER_ALERTS_STREAM_SQL,
+    "wish_arrivals_weekly_stream": feeds.WISH_ARRIVALS_WEEKLY_STREAM_SQL,
+    "copies_incremental_load": curated.COPIES_WITHOUT_ID_SQL,
+    "wishes_incremental_merge": incremental.WISHES_INCREMENTAL_MERGE_SQL,
+    "user_profile_history": incremental.USER_PROFILE_HISTORY_SQL,
+}
+
+
+@pytest.fixture(scope="module")
+def replaced(spark, tmp_path_factory):
+    """A folder of raw tables after every job has run on it and its files were then replaced in place."""
+    folder = tmp_path_factory.mktemp("replaced")
+    root = str(folder / "feeds")
+    spark.conf.set("spark.spindle.output.dir", str(folder / "out"))
+    shutil.copytree(os.path.join(data_dir(), "sf0.001"), root, ignore=lambda _, names: [n for n in names if not n.startswith("raw_")])
+    for name in RESUMED:
+        getattr(jobs, name)(spark, root).count()
+    for table in ("users", "copies", "wishes", "albums"):
+        shutil.copyfile(os.path.join(data_dir(), "odd", f"raw_{table}.parquet"), f"{root}/raw_{table}.parquet")
+    spark.catalog.clearCache()
+    yield root
+    spark.conf.unset("spark.spindle.output.dir")
+
+
+@pytest.mark.parametrize("name", sorted(RESUMED))
+def test_replaced_files_are_read_anew(spark, replaced, name):
+    columns, expected = duck_rows(RESUMED[name], replaced)
+    assert rows_of(getattr(jobs, name)(spark, replaced).select(*columns)) == expected
