@@ -2,11 +2,16 @@
 
 Texts with equal shingle sets form a class, which one text stands for.
 Signatures are cut into bands; classes that share a band, directly or through
-others, form a family.  Within a family, pairs that share a band are compared
-one batch of hashes after another: a pair is dropped as soon as the posterior
-chance that it is similar enough falls below the chosen miss probability.  The
-rest are verified on their full shingle sets, unless both sides are linked
-already.
+others, form a family.  Pairs that share a band are compared one batch of hashes
+after another: a pair is dropped as soon as the posterior chance that it is
+similar enough falls below the chosen miss probability.  The rest are verified on
+their full shingle sets, unless both sides are linked already.
+
+A small family is compared in one task.  Chance matches can join most of a large
+corpus into one family, so larger ones are compared band by band, each pair in the
+first band it shares.  If very many texts share one band, they are dealt into
+blocks that a few of them visit in common; after that, only texts outside the
+largest component still meet the other blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +31,10 @@ from spindle.llm.shingles import BANDS, HASHES, band_keys, mixed, shingle_sets,
 from spindle.operators.graph import connected_components
 
 BATCH = 14
-#: Most texts and shingles of a family block; a task compares two blocks at most.
+#: Most texts and shingles of a block; a task compares two blocks at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 2000, 4_000_000
+#: Texts of a band that visit all of its blocks.
+VISITORS = 8
 
 
 @lru_cache
@@ -58,22 +65,27 @@ def similar_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def spanning_links(sets: list[np.ndarray], second: np.ndarray, percent: int, miss: float) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], second: np.ndarray, percent: int, miss: float, band_key: int | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar texts of a block, or of two blocks.
 
     ``second`` marks the texts of the other block; if there are any, only pairs
-    across the blocks are compared.  Pairs already connected are skipped.
+    across the blocks are compared.  With ``band_key``, which all texts have,
+    pairs that share an earlier band are left to it.  Pairs already connected
+    are skipped.
     """
     n = len(sets)
     signs = np.stack([signature(s) for s in sets])
     keys = np.stack([band_keys(s) for s in signs])
     shared = np.zeros((n, n), bool)
-    for band in range(BANDS):
+    bands = BANDS if band_key is None else int((keys == band_key).all(axis=0).argmax())
+    for band in range(bands):
         order = np.argsort(keys[:, band], kind="stable")
         cuts = np.flatnonzero(np.diff(keys[order, band])) + 1
         for a, b in zip([0, *cuts], [*cuts, n]):
             if b - a > 1:
                 shared[np.ix_(order[a:b], order[a:b])] = True
+    if band_key is not None:
+        shared = ~shared
     if second.any():
         shared &= second[:, None] != second[None, :]
     group, links = np.arange(n), []
@@ -105,22 +117,69 @@ def _compare(percent: int, miss: float) -> Callable[[pa.Table], pa.Table]:
     def run(block: pa.Table) -> pa.Table:
         ids = block["id"].combine_chunks()
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
-        links = spanning_links(sets, np.array(block["second"].to_pylist(), bool), percent, miss)
+        links = spanning_links(sets, np.array(block["second"].to_pylist(), bool), percent, miss, block["key"][0].as_py())
         return pa.table({"a": ids.take(pa.array([a for a, _ in links], pa.int64())),
                          "b": ids.take(pa.array([b for _, b in links], pa.int64()))})
     return run
 
 
-def _families(rows: DataFrame) -> DataFrame:
-    """Families of classes (id, n_shingles, keys) that share a band, directly or
-    through others, and how many blocks each is dealt into."""
-    keys = rows.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    members = connected_components(keys.join(shared, "key"), "id", "key").withColumnRenamed("label", "family")
-    members = members.join(rows.select("id", "n_shingles"), "id")
-    sizes = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    return members.join(sizes, "family").select("id", "family", "blocks")
+def _blocks() -> Column:
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def _shared_bands(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small families (id, family), and the other classes once for each band they
+    share (id, n_shingles, key), with the number of blocks of that band."""
+    keys = rows.select("id", "n_shingles", F.explode("keys").alias("key"))
+    bands = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), _blocks().alias("blocks")).where("n > 1").drop("n")
+    shared = stored(keys.join(bands, "key"), "near-dedup-bands")
+    members = connected_components(shared, "id", "key").withColumnRenamed("label", "family").join(rows.select("id", "n_shingles"), "id")
+    sizes = members.groupBy("family").agg(_blocks().alias("family_blocks"))
+    members = stored(members.join(sizes, "family").select("id", "family", "family_blocks"), "near-dedup-families")
+    return members.where("family_blocks = 1"), shared.join(members.where("family_blocks > 1").select("id"), "id")
+
+
+def _visitors(crowded: DataFrame) -> DataFrame:
+    """The classes of each crowded band that visit all its blocks."""
+    chosen = F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("order"), "id")) for i in range(VISITORS)))
+    found = crowded.groupBy("key").agg(F.max("blocks").alias("blocks"), F.array_distinct(chosen["id"]).alias("ids"))
+    return found.select(F.explode("ids").alias("id"), "key", "blocks").select(
+        "id", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"))
+
+
+def _outsiders(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Places for comparing, in each crowded band, the classes outside its largest
+    component so far with all others of the band."""
+    labels = connected_components(_ends(links), "class_id", "link")
+    members = crowded.join(labels.withColumnRenamed("class_id", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    sizes = members.groupBy("key", "label").count().groupBy("key").agg(F.max_by("label", "count").alias("largest"))
+    members = stored(members.join(sizes, "key").withColumn("outside", F.col("label") != F.col("largest")), "near-dedup-outside")
+    outside = members.where("outside").groupBy("key").agg(_blocks().alias("outside_blocks"))
+    members = members.join(outside, "key")
+    others = members.select("id", "key", F.explode(F.sequence(F.lit(0), F.col("outside_blocks") - 1)).alias("i"), _dealt("blocks").alias("j"), F.lit(False).alias("second"))
+    return others.unionByName(members.where("outside").select(
+        "id", "key", _dealt("outside_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), F.lit(True).alias("second")))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("a", "b")).alias("class_id"), F.struct("a", "b").alias("link"))
+
+
+def _links(texts: DataFrame, places: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links found at ``places`` (id, family, key, i, j, second).  Each text moves
+    once to its list of places; its shingles are then sent to them."""
+    place = F.struct(*(c for c in places.columns if c != "id"))
+    rows = texts.join(places.groupBy("id").agg(F.collect_list(place).alias("places")), "id")
+    sets = map_texts(rows.select(F.struct("id", "places").alias("at"), "text"), "at", "text",
+                     lambda found: [pa.array([s.tobytes() for s in shingle_sets(found)], pa.binary())], "shingles binary")
+    dealt = sets.select("at.id", "shingles", F.explode("at.places").alias("place")).select("id", "shingles", "place.*")
+    kind = dealt.schema["id"].dataType
+    links = dealt.groupBy("family", "key", "i", "j").applyInArrow(_compare(percent, miss), StructType().add("a", kind).add("b", kind))
+    return stored(links, "near-dedup-links")
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -138,20 +197,19 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   .withColumnRenamed(id_col, "id"), "near-dedup")
     classes = rows.where("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("id").alias("class_id"))
     leaders = rows.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-    families = stored(_families(leaders), "near-dedup-families")
-
-    texts = df.select(df[id_col].alias("id"), df[text_col].alias("text")).join(families, "id")
-    sets = map_texts(texts.select(F.struct("id", "family", "blocks").alias("key"), "text"), "key", "text",
-                     lambda found: [pa.array([s.tobytes() for s in shingle_sets(found)], pa.binary())], "shingles binary")
-    own = F.pmod(F.xxhash64("key.id"), F.col("key.blocks")).cast("int")
-    dealt = sets.select("key.*", "shingles", own.alias("own")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("id", "shingles", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                         (F.col("own") > F.col("other")).alias("second"))
-    kind = dealt.schema["id"].dataType
-    links = dealt.groupBy("family", "i", "j").applyInArrow(_compare(percent, miss), StructType().add("a", kind).add("b", kind))
-    ends = stored(links, "near-dedup-links").select(F.explode(F.array("a", "b")).alias("class_id"), F.struct("a", "b").alias("link"))
-    found = connected_components(ends, "class_id", "link")
+    small, banded = _shared_bands(leaders)
+    texts = df.select(df[id_col].alias("id"), df[text_col].alias("text"))
+    here = [F.lit(0).alias("j"), F.lit(False).alias("second")]
+    no_family = F.lit(None).cast(rows.schema["id"].dataType).alias("family")
+    places = small.select("id", "family", F.lit(None).cast("bigint").alias("key"), F.lit(0).alias("i"), *here)
+    crowded = banded.where("blocks > 1")
+    if not banded.isEmpty():
+        places = places.unionByName(banded.select("id", no_family, "key", _dealt("blocks").alias("i"), *here)).unionByName(
+            _visitors(crowded).select("id", no_family, "key", "i", *here))
+    links = _links(texts, places, percent, miss)
+    if not crowded.isEmpty():
+        links = links.unionByName(_links(texts, _outsiders(crowded, links).select("*", no_family), percent, miss))
+    found = connected_components(_ends(links), "class_id", "link")
     members = classes.join(found, "class_id", "left").select(
         "print", "n_shingles", F.coalesce("label", "class_id").alias("component_id"))
     placed = rows.drop("keys").join(members, ["print", "n_shingles"], "left")

@@ -247,6 +247,18 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_a_long_chain_of_loosely_linked_texts_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 10)
+    words = prose(77, 900).split()
+    chain = [" ".join(words[i:i + 200]) for i in range(0, 600, 10)]  # only neighbours are similar enough
+    texts = chain + [edited(i, chain[0], 40) for i in range(30)] + [edited(i, chain[30], 3) for i in range(30)]
+    random.Random(8).shuffle(texts)
+    found = by_id(near_dedup.near_duplicates(documents(spark, texts), percent=85))
+    expected = components(word_sets(texts), 85)
+    assert [found[i].component_id for i in range(len(texts))] == expected
+    assert max(map(expected.count, expected)) >= 90
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
