@@ -170,10 +170,12 @@ def _ends(links: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, places: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Links found at ``places`` (id, family, key, i, j, second).  Each text moves
-    once to its list of places; its shingles are then sent to them."""
+    """Links found at ``places`` (id, family, key, i, j, second).  Each text meets
+    its list of places once, without moving if Spark sees that the lists fit its
+    broadcast limit; its shingles are then sent to the places."""
     place = F.struct(*(c for c in places.columns if c != "id"))
-    rows = texts.join(places.groupBy("id").agg(F.collect_list(place).alias("places")), "id")
+    lists = stored(places.groupBy("id").agg(F.collect_list(place).alias("places")), "near-dedup-places")
+    rows = texts.join(lists, "id")
     sets = map_texts(rows.select(F.struct("id", "places").alias("at"), "text"), "at", "text",
                      lambda found: [pa.array([s.tobytes() for s in shingle_sets(found)], pa.binary())], "shingles binary")
     dealt = sets.select("at.id", "shingles", F.explode("at.places").alias("place")).select("id", "shingles", "place.*")
