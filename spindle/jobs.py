@@ -11,7 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import accounts, audits, clean, offers, publish, reports
+from spindle.plans import accounts, audits, clean, exports, offers, publish, reports
 from spindle.plans.curated import Catalog
 from spindle.schemas import CURATED_SCHEMAS, FEEDS
 from spindle.session import new_run_dir, stored
@@ -202,6 +202,27 @@ def collection_replacement_cost(spark, root):
     return offers.collection_replacement_cost(_cat(spark, root), read_table(spark, root, "raw_offers"))
 
 
+def offer_price_outliers(spark, root, factor="2", min_others=3):
+    """Current offers priced far above or below the same edition's other offers in the same grade."""
+    return offers.offer_price_outliers(_cat(spark, root), read_table(spark, root, "raw_offers"), factor, min_others)
+
+
+# -- exports -----------------------------------------------------------------
+def album_pages(spark, root):
+    """One nested record per album: covers, bands, genres, tracks, and editions with their lowest price."""
+    return exports.album_pages(_cat(spark, root), read_table(spark, root, "raw_offers"))
+
+
+def catalog_changes(spark, root, since="2024-10-15 00:00:00 UTC"):
+    """Rows that deliveries since a given time added to each curated table or removed from it."""
+    return exports.catalog_changes(_cat(spark, root), since)
+
+
+def pseudonymous_export(spark, root, secret=None):
+    """Copies and wishes for outside analysts, each user standing under one lasting token."""
+    return exports.pseudonymous_export(_cat(spark, root), secret)
+
+
 # -- analytics ---------------------------------------------------------------
 def _analytics(fn_name):
     from spindle.plans import analytics

@@ -70,3 +70,16 @@ def test_wishlist_cost_counts_each_album_once_at_its_cheapest_price(spark, root)
 def test_replacement_cost_uses_latest_prices_of_the_same_grade(spark, root):
     assert {r.username: tuple(r)[1:] for r in jobs.collection_replacement_cost(spark, root).collect()} == {
         "ana": (3, 2, Decimal("36.00")), "cy": (1, 0, Decimal("0.00"))}
+
+
+def test_outliers_leave_their_own_price_out(spark, tmp_path):
+    for feed, rows in FEEDS.items():
+        make_raw(spark, feed, rows).write.parquet(f"{tmp_path}/raw_{feed}.parquet")
+    prices = [(1, "10.00"), (2, "10.00"), (3, "12.01"), (4, "20.00"), (5, "22.02"), (6, "4.99")]  # made up
+    rows = [(i, *FIRST, "M", p, "2024-04-02") for i, p in prices] + [(7, *FIRST, "VG", "900", "2024-04-02"), (8, *FIRST, "VG", "1", "2024-04-02")]
+    columns = "offer_id long, album_title string, album_year string, edition_year string, country string, format string, condition string, price string, offered_on string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/raw_offers.parquet")
+    found = {r.offer_id: (r.direction, r.median_price, r.n_others) for r in jobs.offer_price_outliers(spark, str(tmp_path)).collect()}
+    # Without the dearest offer the middle one is 10.00; without the cheapest it is 12.01.
+    assert found == {5: ("high", Decimal("10.000"), 5), 6: ("low", Decimal("12.010"), 5)}
+    assert 4 in {r.offer_id for r in jobs.offer_price_outliers(spark, str(tmp_path), factor="1.5").collect()}
