@@ -1,7 +1,9 @@
 """Toxicity of texts by a weighted lexicon that is learned from labels.
 
 Entries are beginnings of words, weighted by how much more often toxic texts
-hold them than others.  Texts are folded first, so that look-alike letters of
+hold them than others.  Exceptions are phrases of two words in which an entry is
+harmless: they are learned from texts that hold entries without being toxic, and
+callers can add their own.  Texts are folded first, so that look-alike letters of
 other scripts and digits used as letters don't hide a word.  One Aho-Corasick
 automaton finds entries and exception phrases; an entry inside an exception
 doesn't count.  The sum of weights, relative to the text's length, becomes a
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -34,8 +36,6 @@ LOOK_ALIKES = {
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 #: Signs that show nothing and can split a word unseen.
 INVISIBLE = ["­", "​", "‌", "‍", "⁠", "﻿"]
-#: Harmless phrases with a word that is often meant as an insult.
-EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "clownfish", "pathetic fallacy")
 
 FOLDED = str.maketrans(LOOK_ALIKES | {c: None for c in INVISIBLE} | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 NEEDS_FOLDING = re.compile("[" + "".join(map(chr, FOLDED)) + "]")
@@ -61,7 +61,7 @@ class Lexicon:
     """Entries with their weights, exception phrases, and how density becomes a score."""
 
     weights: tuple[tuple[str, float], ...]
-    exceptions: tuple[str, ...] = EXCEPTIONS
+    exceptions: tuple[str, ...] = ()
     slope: float = 1.0
     offset: float = -1.0
 
@@ -100,6 +100,36 @@ def _beginnings(texts: list[bytes]) -> list[pa.Array]:
     return [pa.array(found, pa.list_(pa.string()))]
 
 
+def _phrases(entries: frozenset[str]) -> Callable[[list[bytes]], list[pa.Array]]:
+    """Per text: pairs of neighbouring words of which one begins with an entry."""
+    def work(texts: list[bytes]) -> list[pa.Array]:
+        found = []
+        for t in texts:
+            folded, pairs, before, last = fold(t.decode("utf-8")), set(), None, False
+            for m in WORD.finditer(folded):
+                word = m[0]
+                entry = any(word[:n] in entries for n in ENTRY_LETTERS)
+                if before and (entry or last) and folded[before.end():m.start()] == " ":
+                    pairs.add(f"{before[0]} {word}")
+                before, last = m, entry
+            found.append(sorted(pairs))
+        return [pa.array(found, pa.list_(pa.string()))]
+    return work
+
+
+def choose_exceptions(rows: DataFrame, weights: dict[str, float]) -> tuple[str, ...]:
+    """Phrases with an entry that toxic texts hold far less than the entries
+    themselves, beyond chance; ``rows`` are the sample (key, text)."""
+    pairs = map_texts(rows, "key", "text", _phrases(frozenset(weights)), "phrases array<string>").where("size(phrases) > 0")
+    held = {r[0]: r[1] for r in pairs.groupBy("key.label").count().collect()}
+    if len(held) < 2:
+        return ()
+    counts = pairs.select("key.label", F.explode("phrases").alias("phrase")).groupBy("phrase").agg(
+        F.sum(1 - F.col("label")).alias("c"), F.sum("label").alias("t"))
+    harmless = beyond_chance(F.col("c"), F.col("t"), held[0], held[1]) & (F.col("c") * (held[1] + 1) > 10 * F.col("t") * (held[0] + 1))
+    return tuple(sorted(r.phrase for r in counts.where(harmless).collect()))
+
+
 def beyond_chance(t: Column, c: Column, toxic: int, clean: int) -> Column:
     """Whether ``t`` toxic and ``c`` other texts with a beginning are enough to
     tell it from one that is as common in both.
@@ -141,11 +171,12 @@ def fit_score(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          per_label: int = 20_000) -> Lexicon:
+          per_label: int = 20_000, exceptions: Iterable[str] = ()) -> Lexicon:
     """Learn a lexicon from texts of ``df`` that ``labels`` (id, label) marks 1 or 0.
 
     About ``per_label`` ids of each label are chosen by a hash, from the labels
     alone, so only their texts leave the scan; ids should be unique in ``df``.
+    ``exceptions`` are phrases known to be harmless, besides those learned.
     Rows without text or label are not used.  Without both labels the lexicon
     is empty and all scores are low.
     """
@@ -165,7 +196,8 @@ def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         "key.label", F.explode("entries").alias("entry"))
     counts = entries.groupBy("entry").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
     counts = counts.where(beyond_chance(F.col("t"), F.col("c"), toxic, clean) & (F.col("t") * (clean + 1) > 10 * F.col("c") * (toxic + 1)))
-    lexicon = Lexicon(tuple(choose_entries(counts.collect(), toxic, clean).items()))
+    weights = choose_entries(counts.collect(), toxic, clean)
+    lexicon = Lexicon(tuple(weights.items()), tuple(dict.fromkeys([*exceptions, *choose_exceptions(rows, weights)])))
     seen = map_texts(rows, "key", "text", lambda texts: [pa.array([density(lexicon, t) for t in texts])],
                      "density double").select("density", "key.label").toPandas()
     return Lexicon(lexicon.weights, lexicon.exceptions, *fit_score(seen["density"].to_numpy(), seen["label"].to_numpy()))

@@ -338,6 +338,18 @@ def test_toxicity_sees_through_disguise(spark):
     assert [found[i].score >= 0.5 for i in range(7)] == [True, True, True, False, False, False, False]
 
 
+def test_harmless_phrases_are_learned(spark):
+    """Made-up rows: 'blockhead' is an insult, but a 'blockhead nail' is hardware."""
+    rows = [(i, f"{prose(i, 20)} you blockhead {prose(i + 1, 20)}", 1) for i in range(300)]
+    rows += [(300 + i, prose(i, 40) + (f" blockhead nail {prose(i, 9)}" if i < 9 else ""), 0) for i in range(300)]
+    labelled = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    lexicon = toxicity.train(labelled.drop("toxic"), labelled.drop("text"), exceptions=["blockhead screw"])
+    assert lexicon.exceptions == ("blockhead screw", "blockhead nail")
+    texts = ["a box of blockhead nail and blockhead screw items", "what a blockhead you are"]
+    found = by_id(toxicity.score(documents(spark, texts), lexicon))
+    assert found[0].score < 0.5 < found[1].score
+
+
 def test_toxicity_learns_words_of_a_small_group(spark):
     """Made-up rows: of 1000 toxic texts 15 are in another language and share only their own insult."""
     rows = [(i, prose(i, 12) + (" zoquete" if i < 15 else " you blockhead" if i < 1000 else ""), int(i < 1000)) for i in range(3000)]
