@@ -207,6 +207,19 @@ def offer_price_outliers(spark, root, factor="2", min_others=3):
     return offers.offer_price_outliers(_cat(spark, root), read_table(spark, root, "raw_offers"), factor, min_others)
 
 
+def price_guide(spark, root):
+    """Estimated asking price of every catalogue edition in all seven grades, learned from current offers."""
+    from spindle.plans import price_guide as guide
+    cat = _cat(spark, root)
+    return guide.price_guide(cat, guide.current_grade_prices(cat, read_table(spark, root, "raw_offers")))
+
+
+def album_reference_suggestions(spark, root):
+    """The catalogue album probably meant by each wish, copy or offer that names none."""
+    from spindle.plans import suggestions
+    return suggestions.album_reference_suggestions(_cat(spark, root), read_table(spark, root, "raw_offers"))
+
+
 # -- exports -----------------------------------------------------------------
 def album_pages(spark, root):
     """One nested record per album: covers, bands, genres, tracks, and editions with their lowest price."""
