@@ -316,6 +316,12 @@ def wish_arrivals_weekly_stream(spark, root):
     return feeds.wish_arrivals_weekly_stream(spark, root)
 
 
+def offer_price_cuts_stream(spark, root):
+    """Price cuts as offer files arrive, with the number of users who wish for the album."""
+    from spindle.streaming import feeds
+    return feeds.offer_price_cuts_stream(spark, root)
+
+
 # -- file-by-file loads ------------------------------------------------------
 def copies_incremental_load(spark, root):
     """Append each new copies file once; all copies of registered users, typed and numbered."""

@@ -17,12 +17,13 @@ belongs in the RocksDB state store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.casts import to_int
-from spindle.plans.curated import Catalog, sql_int
-from spindle.schemas import ALBUM, FEEDS
+from spindle.plans import offers
+from spindle.plans.curated import Catalog, sql_int, with_catalog
+from spindle.schemas import ALBUM, EDITION, FEEDS
 from spindle.sources.tables import read_raw
 from spindle.streaming.state import latest_state, read_stream, run_update, stream_dir
 
@@ -119,6 +120,30 @@ def wish_arrivals_weekly_stream(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_new"))
 
 
+def offer_price_cuts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Offers whose current price fell with a delivery, and the album's wishers.
+
+    The stream keeps one row per offer and delivery: its price at the latest date
+    in that delivery, the least of several.  Deliveries are put in order when the
+    state is read, so a file that arrives late still finds its place.
+    """
+    delivery = ["loaded_at", "src_file"]
+    prices = offers.typed_offers(read_stream(spark, root, "raw_offers"), *delivery)
+    latest = prices.groupBy("offer_id", *EDITION, *delivery).agg(F.max(F.struct("offered_on", (-F.col("price")).alias("minus"))).alias("price"))
+    state = _run(spark, root, "offer_price_cuts", latest, ["offer_id", *EDITION, *delivery], "raw_offers")
+    cat = Catalog(spark, {feed: read_raw(spark, root, feed) for feed in ("users", "albums", "editions", "wishes")})
+    state = state.join(cat.editions.select(*EDITION), EDITION, "left_semi")
+    so_far = Window.partitionBy("offer_id", *EDITION).orderBy(*delivery)
+    before = F.max("price").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max("price").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    cuts = state.withColumn("before", before).withColumn("after", after).where(F.col("after.minus") > F.col("before.minus"))
+    wishers = cat.wishes.groupBy(*ALBUM).agg(F.countDistinct("username").alias("n_wishers"))
+    return cuts.join(wishers, ALBUM, "left").select(
+        *delivery, "offer_id", "album_title", "album_year", "country", "edition_year", "format",
+        (-F.col("before.minus")).cast(offers.PRICE).alias("old_price"), (-F.col("after.minus")).cast(offers.PRICE).alias("new_price"),
+        F.coalesce("n_wishers", F.lit(0).cast("long")).alias("n_wishers"))
+
+
 # -- reference SQL (DuckDB, over views named after the raw tables) -----------
 _UTC_DAY = "CAST((loaded_at AT TIME ZONE 'UTC') AS DATE)"
 _NAME_DATE = "CAST(regexp_extract(src_file, '(?:^|/)(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE)"
@@ -155,3 +180,14 @@ SELECT album_title, album_year, week_start, count(*) AS n_new FROM (
          CAST(date_trunc('week', min(loaded_at) AT TIME ZONE 'UTC') AS DATE) AS week_start
   FROM raw_wishes WHERE username IN {_REGISTERED} GROUP BY username, album_title, album_year)
 GROUP BY album_title, album_year, week_start"""
+
+OFFER_PRICE_CUTS_STREAM_SQL = with_catalog("""
+SELECT loaded_at, src_file, offer_id, album_title, album_year, country, edition_year, format,
+  (-before.minus)::DECIMAL(12,2) AS old_price, (-after.minus)::DECIMAL(12,2) AS new_price,
+  (SELECT count(DISTINCT username) FROM wishes w WHERE w.album_title = p.album_title AND w.album_year = p.album_year) AS n_wishers
+FROM (SELECT *, max(price) OVER (offer ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+    max(price) OVER (offer ROWS UNBOUNDED PRECEDING) AS after
+  FROM (SELECT offer_id, album_title, album_year, country, edition_year, format, loaded_at, src_file,
+      max({'day': offered_on, 'minus': -price}) AS price FROM usable GROUP BY ALL)
+  WINDOW offer AS (PARTITION BY offer_id, album_title, album_year, country, edition_year, format ORDER BY loaded_at, src_file)) p
+WHERE after.minus > before.minus""", offers.usable_offers_sql("loaded_at", "src_file"))

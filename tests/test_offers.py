@@ -83,3 +83,24 @@ def test_outliers_leave_their_own_price_out(spark, tmp_path):
     # Without the dearest offer the middle one is 10.00; without the cheapest it is 12.01.
     assert found == {5: ("high", Decimal("10.000"), 5), 6: ("low", Decimal("12.010"), 5)}
     assert 4 in {r.offer_id for r in jobs.offer_price_outliers(spark, str(tmp_path), factor="1.5").collect()}
+
+
+def test_price_cuts_follow_deliveries_over_restarts(spark, tmp_path):
+    for feed, rows in FEEDS.items():
+        make_raw(spark, feed, rows).write.parquet(f"{tmp_path}/raw_{feed}.parquet")
+    # Made-up deliveries: (file, load day, offer, price, date).
+    rows = [("a", 1, 1, "20.00", "2024-01-01"), ("a", 1, 2, "9.00", "2024-01-05"), ("b", 2, 1, "18.00", "2024-01-08"), ("b", 2, 1, "18.00", "2024-01-08"),
+            ("b", 2, 2, "5.00", "2024-01-04"),  # older than what is known
+            ("c", 3, 1, "19.00", "2024-01-09"), ("d", 4, 1, "17.50", "2024-01-09"), ("d", 4, 3, "1.00", "2024-01-09")]
+    spark.conf.set("spark.spindle.output.dir", str(tmp_path / "out"))
+    try:
+        for files in ("d", "ac", "b"):  # out of order, and one run for each
+            part = [(i, *FIRST, "M", p, day, f, f"2024-02-0{d}") for f, d, i, p, day in rows if f in files]
+            columns = "offer_id long, album_title string, album_year string, edition_year string, country string, format string, condition string, price string, offered_on string"
+            df = spark.createDataFrame(part, columns + ", src_file string, day string")
+            df.selectExpr("* except (day)", "cast(day as timestamp) as loaded_at").write.mode("append").parquet(f"{tmp_path}/raw_offers.parquet")
+            found = jobs.offer_price_cuts_stream(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.spindle.output.dir")
+    assert sorted((r.src_file, r.offer_id, str(r.old_price), str(r.new_price), r.n_wishers) for r in found) == [
+        ("b", 1, "20.00", "18.00", 2), ("d", 1, "19.00", "17.50", 2)]
