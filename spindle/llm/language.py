@@ -52,8 +52,7 @@ class Machine:
 
 def fit_machine(x: np.ndarray, yes: np.ndarray, names: tuple[str, str], cost: float = 10.0, rounds: int = 150) -> Machine:
     """Squared-hinge support vector machine by accelerated gradient descent;
-    both classes weigh the same."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    both classes weigh the same.  The last column of ``x`` is 1 throughout."""
     y = np.where(yes, 1.0, -1.0).astype(np.float32)
     each = np.where(yes, 0.5 / max(1, yes.sum()), 0.5 / max(1, (~yes).sum())).astype(np.float32) * cost
     v = np.ones(x.shape[1], np.float32)
@@ -135,9 +134,6 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         wanted |= (F.col("key.lang") == lang) & (share < per_language / n)
     found = map_texts(rows.where(wanted), "key", "text", _features, "bins binary, counts binary").select(
         "key.lang", "bins", "counts").collect()
-    x = np.zeros((len(found), 1 << BINS_LOG2), np.float32)
-    for i, r in enumerate(found):
-        x[i, np.frombuffer(r.bins, "<u4")] = np.frombuffer(r.counts, "<f4")
     lang = np.array([r.lang for r in found], object)
     family_of = {x: f for f, own in FAMILIES.items() for x in own}
     families: dict[str, list[str]] = {}
@@ -145,9 +141,17 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         families.setdefault(family_of.get(name, name), []).append(name)
     family = np.array([family_of.get(x, x) for x in lang], object)
 
+    def matrix(rows: np.ndarray) -> np.ndarray:
+        """Counts of the given rows; only one machine's rows are spread out at a time."""
+        x = np.zeros((len(rows), (1 << BINS_LOG2) + 1), np.float32)
+        x[:, -1] = 1
+        for own, i in zip(x, rows):
+            own[np.frombuffer(found[i].bins, "<u4")] = np.frombuffer(found[i].counts, "<f4")
+        return x
+
     def pairs(labels: np.ndarray, names: list[str]) -> list[Machine]:
-        return [fit_machine(x[own], labels[own] == a, (a, b))
-                for a, b in combinations(names, 2) for own in [(labels == a) | (labels == b)]]
+        return [fit_machine(matrix(own), labels[own] == a, (a, b))
+                for a, b in combinations(names, 2) for own in [np.flatnonzero((labels == a) | (labels == b))]]
 
     return LanguageModel(families, pairs(family, list(families)), {f: pairs(lang, own) for f, own in families.items()})
 
