@@ -385,6 +385,12 @@ def duplicate_accounts(spark, root):
     return accounts.duplicate_accounts(_cat(spark, root))
 
 
+def swap_plan(spark, root):
+    """Swaps between users that can all be carried out together, until none is left to add."""
+    from spindle.plans import swaps
+    return swaps.swap_plan(_cat(spark, root))
+
+
 def album_owner_overlap(spark, root, more_than=0):
     """Every two bands whose albums more than ``more_than`` users own from both."""
     return accounts.album_owner_overlap(_cat(spark, root), more_than)
