@@ -185,11 +185,12 @@ def test_shards_keep_equal_texts_and_gapless_slots(spark, monkeypatch):
     assert shards.assign_shards(documents(spark, []), 4).count() == 0
 
 
-def test_contamination_against_word_lists(spark):
+@pytest.mark.parametrize("per_scan", [contamination.WINDOWS_PER_SCAN, 4])
+def test_contamination_against_word_lists(spark, per_scan):
     item, short = prose(21, 20), "Silver river, garden."
     texts = odd_texts() + [prose(8, 30) + " " + item.upper() + " tail", "x " + short * 3, item[:len(item) // 2], "silverriver garden"]
     bench = spark.createDataFrame([(10, item), (9, short), (9, short), (8, None), (7, "!!"), (None, prose(22, 4))], "item_id int, text string")
-    found = by_id(contamination.find_contamination(documents(spark, texts), bench))
+    found = by_id(contamination.find_contamination(documents(spark, texts), bench, windows_per_scan=per_scan))
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     for i, text in enumerate(texts):
