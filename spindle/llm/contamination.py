@@ -2,8 +2,8 @@
 
 Words are runs of ASCII letters and digits or other characters beyond ASCII,
 in ASCII lower case.  The automaton holds every run of 13 consecutive words of
-a benchmark item (a shorter item whole), each word as one letter.  Each text is
-scanned once as a sequence of words, and matches are mapped back to the text.
+a benchmark item (a shorter item whole), each word as a short code.  Each text
+is scanned once in such codes, and matches are mapped back to the text.
 A benchmark too large for one automaton takes several, each with a scan of its
 own, whose matches are then merged.
 """
@@ -28,8 +28,10 @@ WINDOW_WORDS = 13
 WORDS_ONLY = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                    for c in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-#: Windows in one automaton, which takes about a kilobyte for each.
-WINDOWS_PER_SCAN = 250_000
+#: Windows in one automaton, which takes about three kilobytes for each.
+WINDOWS_PER_SCAN = 100_000
+#: Different letters at one place of a word's code; the automaton tries a node's letters in turn.
+LETTERS = 32
 RUN = "array<struct<first:bigint,end:bigint,start:bigint,stop:bigint>>"
 RUN_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "end", "start", "stop")]))
 
@@ -40,18 +42,28 @@ def windows(text: bytes, width: int = WINDOW_WORDS) -> list[bytes]:
     return [b" ".join(words[i:i + width]) for i in range(max(1, len(words) - width + 1))] if words else []
 
 
+def word_codes(words: list[bytes]) -> tuple[dict[bytes, str], int]:
+    """Codes of equal length for words, and that length.  First letters occur at
+    no other place, so a code is never found across two others."""
+    width = 1
+    while LETTERS ** width < len(words):
+        width += 1
+    return {w: "".join(chr(1 + i // LETTERS ** k % LETTERS + (LETTERS if k else 0)) for k in range(width))
+            for i, w in enumerate(words)}, width
+
+
 @lru_cache(maxsize=1)
-def build_automaton(packed: bytes) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
-    """Numbers of the words in pickled (window, item ids) pairs, and the automaton
-    over windows of such numbers.  Its values are a window's length and items."""
-    numbers: dict[bytes, int] = {}
-    found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for window, items in pickle.loads(packed):
-        words = window.split()
-        found.add_word(tuple(numbers.setdefault(w, len(numbers) + 1) for w in words), (len(words), items))
-    if numbers:
+def build_automaton(packed: bytes) -> tuple[dict[bytes, str], int, ahocorasick.Automaton]:
+    """Codes of the words in pickled (window, item ids) pairs, their length, and the
+    automaton over coded windows.  Its values are a window's length in words and its items."""
+    known = [(window.split(), items) for window, items in pickle.loads(packed)]
+    codes, width = word_codes(sorted({w for words, _ in known for w in words}))
+    found = ahocorasick.Automaton()
+    for words, items in known:
+        found.add_word("".join(codes[w] for w in words), (len(words), items))
+    if known:
         found.make_automaton()
-    return numbers, found
+    return codes, width, found
 
 
 def merge_runs(runs: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -68,14 +80,15 @@ def merge_runs(runs: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
 
 def scan(packed: bytes, text: bytes) -> tuple[int, list[tuple[int, ...]], set[str]]:
     """Number of words, runs of hit words and items found in a text."""
-    numbers, automaton = build_automaton(packed)
+    codes, width, automaton = build_automaton(packed)
     words = text.translate(WORDS_ONLY).split()
-    if not words or not numbers:
+    if not words or not codes:
         return len(words), [], set()
     hits: set[tuple[int, int]] = set()
     items: set[str] = set()
-    for last, (n, own) in automaton.iter(tuple(map(numbers.get, words, repeat(0)))):
-        hits.add((last + 1 - n, last + 1))
+    for last, (n, own) in automaton.iter("".join(map(codes.get, words, repeat("\0" * width)))):
+        end = last // width + 1
+        hits.add((end - n, end))
         items.update(own)
     return len(words), _with_characters(text, merge_runs(hits)), items
 
