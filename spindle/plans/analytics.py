@@ -58,12 +58,12 @@ def number_raw_copies(cat) -> DataFrame:
 # -- data-quality views ------------------------------------------------------
 def unknown_user_rows(cat) -> DataFrame:
     """Wish (staged) and copy (raw) rows whose username is null or not
-    registered, counted per feed and name."""
+    registered, counted per feed and name.  Names are counted before they are
+    looked up, so a very active user is one row there."""
     parts = []
     for feed in ("wishes", "copies"):
-        rows = cat.staged(feed).select("username")
-        missing = rows.join(cat.usernames, "username", "left_anti")
-        parts.append(missing.groupBy("username").agg(_n().alias("n_rows")).select(
+        names = cat.staged(feed).groupBy("username").agg(_n().alias("n_rows"))
+        parts.append(names.join(cat.usernames, "username", "left_anti").select(
             F.lit(feed).alias("feed"), "username", "n_rows"))
     return parts[0].unionByName(parts[1])
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import make_raw
+from conftest import make_raw, rows_of
+from spindle.plans.analytics import unknown_user_rows
 from spindle.plans.curated import Catalog
 from spindle.plans.learning import collector_segments
 from spindle.schemas import FEEDS
@@ -34,6 +35,13 @@ def shop(spark):
     return cat
 
 
+def test_names_are_counted_before_they_are_looked_up(large_joins, shop):
+    found = unknown_user_rows(shop)
+    assert rows_of(found) == rows_of(shop.spark.createDataFrame([("copies", "gone", 400), ("copies", None, 1)], found.schema))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Aggregate" in join.splitlines()[1] for join in plan.split("Join LeftAnti")[1:]), plan
+
+
 def test_segments_with_sorted_joins_behind_them(large_joins, shop):
     found = collector_segments(shop)
     assert found.count() == 301 == found.select("username").distinct().count()
