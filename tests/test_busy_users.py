@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import make_raw, rows_of
 from spindle.plans.analytics import unknown_user_rows
@@ -32,9 +33,18 @@ def shop(spark):
     copies += [("gone", f"Album {i}", "1990", "1991", "ES", "CD", "F") for i in range(400)] + [(None, "Album 1", "1990", "1991", "ES", "CD", "F")]
     rows = {"users": [(n, n, f"{n}@example.org", "x") for n in names], "copies": copies}
     cat = Catalog(spark, {feed: make_raw(spark, feed, rows.get(feed, [])) for feed in FEEDS})
+    cat.rows_per_task = 50
     return cat
 
 
+def test_busy_user_is_dealt_over_tasks(large_joins, shop):
+    kept = shop.copies_typed
+    assert kept.count() == 1500 and kept.where("username = 'gone'").isEmpty()
+    per_task = kept.where("username = 'shop'").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == 900
+    assert max(n for _, n in per_task) < 450
+
+
 def test_names_are_counted_before_they_are_looked_up(large_joins, shop):
     found = unknown_user_rows(shop)
     assert rows_of(found) == rows_of(shop.spark.createDataFrame([("copies", "gone", 400), ("copies", None, 1)], found.schema))
