@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import make_raw, rows_of
 from spindle.plans.analytics import unknown_user_rows
+from spindle.plans.audits import audit_foreign_keys
 from spindle.plans.curated import Catalog
 from spindle.plans.learning import collector_segments
 from spindle.schemas import FEEDS
@@ -52,6 +53,11 @@ def test_names_are_counted_before_they_are_looked_up(large_joins, shop):
     assert all("Aggregate" in join.splitlines()[1] for join in plan.split("Join LeftAnti")[1:]), plan
 
 
+def test_foreign_keys_are_checked_without_numbering_copies(shop):
+    assert audit_foreign_keys(shop).where("reference like 'copies->%'").count() == 3000  # no album, no edition
+    assert not shop.has_numbered_copies
+
+
 def test_segments_with_sorted_joins_behind_them(large_joins, shop):
     found = collector_segments(shop)
     assert found.count() == 301 == found.select("username").distinct().count()
