@@ -61,7 +61,8 @@ def replaced(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("replaced")
     root = str(folder / "feeds")
     spark.conf.set("spark.spindle.output.dir", str(folder / "out"))
-    shutil.copytree(os.path.join(data_dir(), "sf0.001"), root, ignore=lambda _, names: [n for n in names if not n.startswith("raw_")])
+    shutil.copytree(os.path.join(data_dir(), "sf0.001"), root, copy_function=shutil.copyfile,  # the copies stay writable
+                    ignore=lambda _, names: [n for n in names if not n.startswith("raw_")])
     for name in RESUMED:
         getattr(jobs, name)(spark, root).count()
     for table in ("users", "copies", "wishes", "albums"):
