@@ -72,7 +72,7 @@ def audit_foreign_keys(cat) -> DataFrame:
     per distinct key first, so a key carried by a huge share of rows (one
     very active user, one popular album) is a single row in the join; the
     counts are expanded back to one output row per violating child row.
-    References don't hold copy ids, so copies are read without being numbered.
+    References don't hold copy ids, so copies are not numbered for this.
     """
     children, parents = [], []
     for child, ccols, parent, pcols in FOREIGN_KEYS:
@@ -80,7 +80,8 @@ def audit_foreign_keys(cat) -> DataFrame:
         present = F.lit(True)
         for k in ccols:
             present = present & F.col(k).isNotNull()
-        rows = cat.copies_typed if child == "copies" else cat.table(child)
+        numbered = child != "copies" or cat.has_numbered_copies
+        rows = cat.table(child) if numbered else cat.copies_typed
         children.append(rows.where(present).select(
             F.lit(child).alias("table_name"), F.lit(ref).alias("reference"),
             as_text_array(ccols).alias("key_value")))
