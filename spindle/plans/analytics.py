@@ -203,11 +203,14 @@ def trade_matches_all_pairs(cat) -> DataFrame:
 
 def mutual_trade_pairs(cat) -> DataFrame:
     """Pairs of users who each own an album the other wishes for."""
-    first = F.col("owner") < F.col("wisher")
-    both = trade_pairs(cat).groupBy(F.least("owner", "wisher").alias("user_a"), F.greatest("owner", "wisher").alias("user_b"))
-    gives = both.agg(F.sum(F.when(first, F.col("n_albums"))).alias("a_gives"),
-                     F.sum(F.when(~first, F.col("n_albums"))).alias("b_gives"))
-    return gives.where(F.col("a_gives").isNotNull() & F.col("b_gives").isNotNull())
+    owners, wishers = _album_lists(cat)
+    both = stored(owners.select(F.col("owner").alias("x"), F.col("albums").alias("owned")).join(
+        wishers.select(F.col("wisher").alias("x"), F.col("albums").alias("wished")), "x"), "traders")
+    pairs = shared_items(both, both.select(F.col("x").alias("y"), "wished", "owned"), ["x_gives", "y_gives"], same=True)
+    first = F.col("x") < F.col("y")
+    return pairs.select(F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b"),
+                        F.when(first, F.col("x_gives")).otherwise(F.col("y_gives")).alias("a_gives"),
+                        F.when(first, F.col("y_gives")).otherwise(F.col("x_gives")).alias("b_gives"))
 
 
 def wish_availability(cat) -> DataFrame:

@@ -45,7 +45,7 @@ def _catalog(spark):
     return Catalog(spark, {feed: make_raw(spark, feed, r) for feed, r in rows.items()})
 
 
-@pytest.mark.parametrize("job", [accounts.album_owner_overlap, analytics.trade_matches_all_pairs])
+@pytest.mark.parametrize("job", [accounts.album_owner_overlap, analytics.trade_matches_all_pairs, analytics.mutual_trade_pairs])
 def test_pairs_are_not_moved(spark, job):
     plan = job(_catalog(spark))._jdf.queryExecution().executedPlan().toString()
     above, counted, _ = plan.partition("FlatMapGroupsInArrow")
