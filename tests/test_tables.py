@@ -227,3 +227,16 @@ def test_stopped_load_is_never_read_and_rerun_publishes(spark, tmp_path):
     done = str(base / "run-99990101T000000000000-done")
     assert all(r.published for r in publish.load_catalog(cat, done).collect())
     assert publish.latest_published_run(spark, str(base)).endswith("run-99990101T000000000000-done")
+
+
+def test_owners_of_a_title_shared_by_bands_count_for_each(spark):
+    """Made-up feeds; the pairs of bands and owners are dealt over many tasks, and a band's owners count once."""
+    cat = Catalog(spark, {
+        "users": make_raw(spark, "users", [("N", f"u{i}", f"u{i}@x.es", "pw") for i in range(6)]),
+        "albums": make_raw(spark, "albums", [(b * 2 + k, title, "1990", b, f"B{b}", None, None, None)
+                                             for b in range(5) for k, title in enumerate(("Live", f"Own{b}"))]),
+        "wishes": make_raw(spark, "wishes", [("u0", "Live", "1990")]),
+        "copies": make_raw(spark, "copies", [(f"u{i}", title, "1990", "1990", "US", "CD", "M")
+                                             for i in range(6) for title in (("Live", "Own0") if i < 4 else ("Own0",))])})
+    got = analytics.band_collection_reach(cat, pairs_per_task=2)
+    assert {tuple(r) for r in got.collect()} == {("B0", 2, 10, 6)} | {(f"B{b}", 2, 4, 4) for b in range(1, 5)}
