@@ -8,7 +8,7 @@ readers see all eight tables or none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,18 +70,16 @@ def judge(table: str, rows: DataFrame, published: dict[str, DataFrame]) -> DataF
     if numbered:
         return rows
     others = [c for c in columns if c not in keys]
-    rest = F.struct(*others) if others else F.lit(0)
-    valid = rows.where("reason is null").select(*keys, rest.alias("_rest"), "n_rows")
-    best = valid.groupBy(*keys).agg(F.min(F.struct("_rest", "n_rows")).alias("_best"), F.sum("n_rows").alias("_all"))
-    chosen = best.select(*keys, F.col("_best._rest").alias("_rest"), F.lit(1).cast("long").alias("n_rows"), F.lit(None).cast("string").alias("reason"))
-    again = best.select(*keys, F.col("_best._rest").alias("_rest"), (F.col("_best.n_rows") - 1).alias("n_rows"))
-    # Keys carried by one distinct row have no other rows left to compare.
-    crowded = best.where(F.col("_all") > F.col("_best.n_rows")).select(*keys, F.col("_best._rest").alias("_kept"))
-    losers = valid.join(crowded, keys).where(~F.col("_rest").eqNullSafe(F.col("_kept"))).select(*keys, "_rest", "n_rows")
-    repeated = losers.unionByName(again.where("n_rows > 0")).withColumn("reason", F.lit("another row has its key"))
-    judged = chosen.unionByName(repeated).select(
-        *(F.col(f"_rest.{c}").alias(c) if c in others else F.col(c) for c in columns), "n_rows", "reason")
-    return judged.unionByName(rows.where("reason is not null"))
+    first = F.lit(True)
+    if others:
+        # Rejected rows compete with none, so those with a missing key are dealt out by their values.
+        apart = F.when(F.col("reason").isNotNull(), F.xxhash64(*columns))
+        first = F.row_number().over(Window.partitionBy(*keys, apart).orderBy(*others)) == 1
+    valid, again = F.col("reason").isNull(), F.lit("another row has its key")
+    one = F.when(valid & F.col("_first"), 1).otherwise(0).cast("long")
+    fates = F.array(F.struct(one.alias("n_rows"), F.lit(None).cast("string").alias("reason")),
+                    F.struct((F.col("n_rows") - one).alias("n_rows"), F.coalesce("reason", again).alias("reason")))
+    return rows.withColumn("_first", first).select(*columns, F.inline(F.filter(fates, lambda x: x["n_rows"] > 0)))
 
 
 def _judged(spark: SparkSession, run_dir: str, table: str) -> DataFrame:

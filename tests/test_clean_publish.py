@@ -58,3 +58,9 @@ def test_published_tables_pass_every_audit(spark, tmp_path):
 def test_without_a_manifest_nothing_is_published(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         clean.read_valid(spark, str(tmp_path / "none"), "users")
+
+
+def test_parents_are_looked_up_once(spark):
+    cat = Catalog(spark, {feed: make_raw(spark, feed, rows) for feed, rows in FEEDS.items()})
+    judged = clean.judge("tracks", spark.createDataFrame([("a", 1, "Blue", 1971)], cat.table("tracks").schema), {"albums": cat.album_keys})
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
