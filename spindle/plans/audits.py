@@ -9,6 +9,9 @@ anything is published.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from spindle.functions.text import is_valid_email, is_valid_url
 from spindle.operators.relational import as_text_array
 from spindle.plans.curated import with_catalog
 from spindle.schemas import CURATED_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
+from spindle.session import stored
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -44,11 +48,19 @@ def audit_primary_keys(cat) -> DataFrame:
     """Key values carried by two or more rows, or with a missing part.
 
     Keys of all eight tables are compared as text arrays (integers in
-    decimal), so one aggregate covers every table.
+    decimal), so one aggregate covers every table.  A copy's key holds its id,
+    so copies are first counted by their ids alone, and only those whose id
+    repeats or whose key has a missing part are compared in full.
     """
-    parts = [cat.table(table).select(F.lit(table).alias("table_name"),
-                                     as_text_array(keys).alias("key_value"))
-             for table, keys in PRIMARY_KEYS.items()]
+    parts = []
+    for table, keys in PRIMARY_KEYS.items():
+        rows = cat.table(table)
+        if table == "copies":
+            ids = rows.groupBy("copy_id").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("copy_id", F.lit(True).alias("_again"))
+            missing = reduce(or_, (F.col(k).isNull() for k in keys))
+            # Written first, so that Spark knows how few ids repeat.
+            rows = rows.join(stored(ids, "repeated-ids"), "copy_id", "left").where(missing | F.col("_again"))
+        parts.append(rows.select(F.lit(table).alias("table_name"), as_text_array(keys).alias("key_value")))
     counts = _union(parts).groupBy("table_name", "key_value").agg(
         F.count(F.lit(1)).alias("n_rows"))
     has_null = F.exists("key_value", lambda x: x.isNull())

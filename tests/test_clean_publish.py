@@ -9,7 +9,7 @@ import pytest
 from conftest import data_dir, duck_rows, make_raw, rows_of
 from spindle.plans import audits, clean
 from spindle.plans.curated import Catalog
-from spindle.schemas import CURATED_TABLES
+from spindle.schemas import CURATED_SCHEMAS, CURATED_TABLES
 
 # Made-up feeds with deliberate faults, named on the right.
 FEEDS = {
@@ -64,3 +64,15 @@ def test_parents_are_looked_up_once(spark):
     cat = Catalog(spark, {feed: make_raw(spark, feed, rows) for feed, rows in FEEDS.items()})
     judged = clean.judge("tracks", spark.createDataFrame([("a", 1, "Blue", 1971)], cat.table("tracks").schema), {"albums": cat.album_keys})
     assert judged._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+
+
+def test_only_copies_with_repeated_ids_are_compared_in_full(spark):
+    cat = Catalog(spark, {feed: make_raw(spark, feed, rows) for feed, rows in FEEDS.items()})
+    # Made-up copies: one key twice, one id on two keys, one key without a country.
+    rows = [("di", "Solo", 1990, "UK", 1990, "CD", "M", 1)] * 2 + [("di", "Solo", 1990, "US", 1990, "CD", "M", 1),
+            ("di", "Solo", 1990, None, 1990, "CD", "M", 2), ("di", "Solo", 1990, "UK", 1990, "CD", "M", 3)]
+    cat.__dict__["copies"] = spark.createDataFrame(rows, CURATED_SCHEMAS["copies"])
+    found = audits.audit_primary_keys(cat)
+    assert "Join LeftOuter, (copy_id" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.key_value[3], r.key_value[6], r.n_rows, r.reason) for r in found.where("table_name = 'copies'").collect()} == {
+        ("UK", "1", 2, "repeated"), (None, "2", 1, "null part")}
